@@ -11,16 +11,16 @@ from strata.functions.envelope import RAW_LOG_COLUMNS, RAW_LOG_SCHEMA, decoded_c
 _TRANSPORT = [("topic", "topic"), ("partition", "partition"), ("offset", "offset"), ("timestamp", "kafka_ts")]
 
 
-def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_records(records: DataFrame, value_col: str = "value", keep=()) -> DataFrame:
     """Decode envelopes, keeping whichever transport columns the input has.
 
     ``value`` may be binary (a Kafka read) or string (a text file). One row
     out per row in; a value that is not a JSON object keeps its row with
-    NULL header fields.
+    NULL header fields. Columns named in ``keep`` are carried along first.
     """
     present = set(records.columns)
     transport = [F.col(src).alias(dst) for src, dst in _TRANSPORT if src in present]
-    return records.select(*transport, *decoded_columns(F.col(value_col)))
+    return records.select(*[F.col(c) for c in keep], *transport, *decoded_columns(F.col(value_col)))
 
 
 def as_raw_log(decoded: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
-    """Text scan of ``*.jsonl`` files under ``path``: ``value, file_name`` per line.
+def read_archive_text(spark: SparkSession, path: str, glob: str | None = "*.jsonl") -> DataFrame:
+    """Text scan of the files under ``path`` (matching ``glob``): ``value, file_name`` per line.
 
     Empty and truncated lines are kept; decoding turns them into NULL fields.
     """
-    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
-            .text(path)
-            .select(F.col("value"), F.col("_metadata.file_path").alias("file_name")))
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.text(path).select(F.col("value"), F.col("_metadata.file_path").alias("file_name"))
 
 
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
