@@ -66,7 +66,8 @@ def newest_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Newest change of every order key (no validation), deletes included."""
     inp = Inputs(spark, folder)
     spec = inp.registry["orders"]
-    return latest_per_key(inp.changes("orders"), spec.key_columns, spec.order_columns)
+    newest = latest_per_key(inp.changes("orders"), spec.key_columns, spec.order_columns)
+    return newest.select("id", "op", "ts_ms", "lsn", *[c for c in spec.payload_columns if c != "id"])
 
 
 def merged_orders(spark: SparkSession, folder: str) -> DataFrame:
