@@ -17,13 +17,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 # Header fields read from every envelope; row images stay JSON text.
-ENVELOPE_HEADER = StructType.fromDDL(
-    "op STRING, ts_ms STRING, before STRING, after STRING, "
-    "source STRUCT<`table`: STRING, lsn STRING>"
-)
+ENVELOPE_HEADER = StructType([
+    StructField("op", StringType()),
+    StructField("ts_ms", StringType()),
+    StructField("before", StringType()),
+    StructField("after", StringType()),
+    StructField("source", StructType([StructField("table", StringType()), StructField("lsn", StringType())])),
+])
 
 # Column order of the raw change log.
 RAW_LOG_COLUMNS = [
@@ -31,11 +42,19 @@ RAW_LOG_COLUMNS = [
     "op", "ts_ms", "table", "lsn", "before_json", "after_json", "ingest_date",
 ]
 
-RAW_LOG_DDL = (
-    "topic STRING, `partition` INT, `offset` BIGINT, kafka_ts TIMESTAMP, op STRING, ts_ms BIGINT, "
-    "`table` STRING, lsn BIGINT, before_json STRING, after_json STRING, ingest_date DATE"
-)
-RAW_LOG_SCHEMA = StructType.fromDDL(RAW_LOG_DDL)
+RAW_LOG_SCHEMA = StructType([
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("kafka_ts", TimestampType()),
+    StructField("op", StringType()),
+    StructField("ts_ms", LongType()),
+    StructField("table", StringType()),
+    StructField("lsn", LongType()),
+    StructField("before_json", StringType()),
+    StructField("after_json", StringType()),
+    StructField("ingest_date", DateType()),
+])
 
 MS_PER_DAY = 86_400_000
 

@@ -95,15 +95,16 @@ def rule_counts(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([rule_failure_counts(typed_changes(log, spec), spec) for spec in inp.registry.values()])
 
 
-def write_quarantine(store: TableStore, rejected: DataFrame, spec, version: int | None = None) -> int:
+def write_quarantine(store: TableStore, rejected: DataFrame, spec, version: int | None = None,
+                     expected: int | None = None) -> int:
     """Store one table's rejected changes as a new quarantine version; returns the row count.
 
     A version replaces earlier contents, so a rerun or a replayed batch never
     appends the same rejects again. Nothing is written when there are no
-    rejects.
+    rejects (``expected`` passes a count already known, saving a pass).
     """
     rows = quarantine_rows(rejected, spec)
-    if rows.isEmpty():
+    if expected == 0 or (expected is None and rows.isEmpty()):
         return 0
     obs = Observation(f"quarantine_{spec.name}")
     store.write(f"quarantine/{spec.name}", rows.observe(obs, F.count(F.lit(1)).alias("n")), version=version)

@@ -40,7 +40,7 @@ class Inputs:
         return load_registry(self.table("table_registry"), self.table("quality_rules"))
 
     def bus_records(self) -> DataFrame:
-        return read_bus_export(self.spark, f"{self.folder}/change_feed.parquet")
+        return spread(read_bus_export(self.spark, f"{self.folder}/change_feed.parquet"))
 
     def subscribed_records(self) -> DataFrame:
         from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class Inputs:
         return self.bus_records().filter(F.col("topic").rlike(self.registry.topic_pattern()))
 
     def archive_lines(self) -> DataFrame:
-        return self.table("envelope_files")
+        return spread(self.table("envelope_files"))
 
     def log(self, bus: bool = True, archive: bool = True) -> DataFrame:
         """Decoded log of the subscribed bus records and/or every archive line."""
@@ -79,6 +79,20 @@ class Inputs:
         return split_valid(self.tagged(table, bus, archive))[1]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    JSON decoding is the costly step and runs where the rows are read. A
+    large input already arrives in many more splits than cores and is left
+    alone; a small input stored as a single row group would otherwise be
+    decoded by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def keep_result(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it from there.
 

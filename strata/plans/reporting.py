@@ -62,37 +62,54 @@ def product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- the rebuild ------------------------------------------------------------------
 
-def rebuild(spark: SparkSession, inp: Inputs, store: TableStore, version: int = 0) -> DataFrame:
-    """Rebuild every table from the full log into ``store``; returns the load statistics.
-
-    The decoded log is written once as the raw log (partitioned by table and
-    day) and each table is then typed from its own partitions. Per table:
-    validate, replace the quarantine, fold (current state with tombstones,
-    or history plus the valid changes it is recomputed from), publish.
-    Statistics are stored as a table. Every write is keyed by ``version``,
-    so rerunning the same rebuild leaves every table unchanged.
+def publish_raw_log(inp: Inputs, store: TableStore, version: int = 0) -> int:
+    """Decode the log of both sources once and store it partitioned by table and day."""
+    return write_raw_log(store, inp.log(), version=version)
+
+
+def rebuild_tables(spark: SparkSession, inp: Inputs, store: TableStore, version: int = 0) -> DataFrame:
+    """Rebuild every table from the stored raw log; returns the load statistics.
+
+    Each table is typed from its own partitions of the raw log and its
+    tagged changes are kept while they feed the counts, the quarantine and
+    the fold. Per table: count, replace the quarantine, fold (current state
+    with tombstones, or history plus the valid changes it is recomputed
+    from), publish. Unroutable entries are counted from the partitions of no
+    registered table. Statistics are stored as a table. Every write is keyed
+    by ``version``, so rerunning the same rebuild leaves every table
+    unchanged.
     """
-    write_raw_log(store, inp.log(), version=version)
     log = read_raw_log(store)
-    folded = {}
+    stats = []
     for name, spec in inp.registry.items():
         part = log.filter(F.col("table") == F.lit(name))  # partition pruning
         tagged = tag_failures(typed_changes(part, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = tagged.agg(F.count(F.lit(1)).alias("events"),
+                            F.count_if(F.size("dq_failures") > 0).alias("quarantined")).first()
         valid, rejected = split_valid(tagged)
-        write_quarantine(store, rejected, spec, version=version)
+        write_quarantine(store, rejected, spec, version=version, expected=counts["quarantined"])
         if spec.keeps_history:
             store.write(f"{name}_changes", valid, version=version)
             store.write(name, scd2_history(store.read(f"{name}_changes"), spec), version=version)
-            folded[name] = store.read(name)
+            rows = store.read(name).count()
         else:
             store.write(f"{name}_state", state_with_tombstones(valid, spec), version=version)
-            folded[name] = live_rows(store.read(f"{name}_state"), spec)
+            rows = live_rows(store.read(f"{name}_state"), spec).count()
         tagged.unpersist()
-    stats = stats_frame(inp, log, folded)
-    store.write("load_stats", stats, version=version, rebalance=False)
+        stats.append((name, int(counts["events"]), int(counts["quarantined"]), int(rows)))
+    known = list(inp.registry)
+    stray = log.filter(F.col("table").isNull() | ~F.col("table").isin(known)).count()
+    stats.append((None, int(stray), 0, 0))
+    store.write("load_stats", spark.createDataFrame(stats, STATS_SCHEMA), version=version, rebalance=False)
     return store.read("load_stats")
 
 
+def rebuild(spark: SparkSession, inp: Inputs, store: TableStore, version: int = 0) -> DataFrame:
+    """Store the raw log, then rebuild every table from it; returns the load statistics."""
+    publish_raw_log(inp, store, version)
+    return rebuild_tables(spark, inp, store, version)
+
+
 def stored_tables(inp: Inputs, store: TableStore) -> dict[str, DataFrame]:
     """Current tables as published by :func:`rebuild`."""
     out = {}

@@ -12,13 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 # Columns of a Kafka batch or stream read.
-BUS_RECORD_SCHEMA = StructType.fromDDL(
-    "key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
-    "`timestamp` TIMESTAMP, timestampType INT"
-)
+BUS_RECORD_SCHEMA = StructType([
+    StructField("key", BinaryType()),
+    StructField("value", BinaryType()),
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("timestamp", TimestampType()),
+    StructField("timestampType", IntegerType()),
+])
 
 
 class DataLossError(RuntimeError):
