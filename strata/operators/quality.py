@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from strata.functions.money import ratio_half_up
 from strata.spec import Registry, TableSpec, rule_column
 
 DQ_FAILURES = "dq_failures"
@@ -106,13 +107,16 @@ def gate(stats: DataFrame, registry: Registry, threshold_pct: float = 5.0) -> Da
     joined = all_tables.join(per_table, "table", "left")
     pct = (F.lit(100.0) * F.coalesce(F.col("quarantined"), F.lit(0)).cast("double")
            / F.greatest(F.coalesce(F.col("events"), F.lit(0)), F.lit(1)).cast("double"))
-    ranked = joined.select("table", "reg_pos", pct.alias("pct"))
+    ranked = joined.select("table", "reg_pos", pct.alias("pct"),
+                           F.coalesce(F.col("quarantined"), F.lit(0)).cast("long").alias("q"),
+                           F.greatest(F.coalesce(F.col("events"), F.lit(0)), F.lit(1)).cast("long").alias("e"))
     # One row per registered table: a handful of rows in a single partition.
     w = Window.orderBy(F.col("pct").desc(), F.col("reg_pos").asc())
     worst = ranked.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
     return worst.select(
         F.col("table").alias("worst_table"),
-        F.round(F.col("pct").cast("decimal(38,10)"), 3).cast("double").alias("quarantine_pct"),
+        (ratio_half_up(F.col("q") * F.lit(100_000), F.col("e")).cast("double") / F.lit(1000.0))
+        .alias("quarantine_pct"),
         F.lit(float(threshold_pct)).alias("threshold_pct"),
         F.when(F.col("pct") <= F.lit(float(threshold_pct)), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
     )
