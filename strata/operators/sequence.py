@@ -63,15 +63,21 @@ def with_segments(df: DataFrame, keys: list[str], order: Order,
                   hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Add the segment column used by the scans below (0 for every row of a cold key).
 
+    Finding the hot keys is one grouped pass over the key and time columns;
+    pass a stored or checkpointed frame so that it does not recompute the
+    frame's own upstream. When no key is hot the scans run as plain windows.
     Rows of a hot key with a NULL time go to segment 0, which sorts first,
     as NULL times do in change order.
     """
+    plain = df.withColumn(_SEG, F.lit(0).cast("long"))
     if not hot_key_rows:
-        return df.withColumn(_SEG, F.lit(0).cast("long")).withColumn(_HOT_N, F.lit(None).cast("long"))
+        return plain
     t = F.col(order.time).cast("double")
     hot = (df.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias(_HOT_N), F.min(t).alias(_T0), F.max(t).alias(_T1))
            .filter(F.col(_HOT_N) > F.lit(hot_key_rows)))
+    if hot.isEmpty():
+        return plain
     # At most rows / hot_key_rows keys pass the filter, so the broadcast is bounded.
     j = df.join(F.broadcast(hot), keys, "left")
     nseg = F.ceil(F.col(_HOT_N) / F.lit(hot_key_rows))
@@ -99,10 +105,14 @@ def _scan(df: DataFrame, keys: list[str], order: Order, value: Column, out: str,
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     agg = (lambda c: F.last(c, ignorenulls=True)) if how == "last" else F.max
     v_in, v_tail, v_first = "__v_in", "__v_tail", "__v_first"
-    staged = (df.withColumn("__v", value)
-              .withColumn(v_in, agg(F.col("__v")).over(frame))
-              .withColumn(v_tail, agg(F.col("__v")).over(whole))
+    staged = df.withColumn("__v", value).withColumn(v_in, agg(F.col("__v")).over(frame))
+    if _HOT_N not in df.columns:
+        # No hot key: every key is one segment and the window alone is the answer.
+        return staged.withColumn(out, F.col(v_in)).drop("__v", v_in)
+    staged = (staged.withColumn(v_tail, agg(F.col("__v")).over(whole))
               .withColumn(v_first, F.row_number().over(w) == 1))
+    # The rows and their segment summaries are read from one stored result.
+    staged = staged.checkpoint(eager=True)
     # One row per segment of a hot key; carry summaries across segments.
     tails = staged.filter(F.col(_HOT_N).isNotNull() & F.col(v_first)).select(*part, v_tail)
     w2 = Window.partitionBy(*keys).orderBy(F.col(_SEG).desc() if reverse else F.col(_SEG).asc())
