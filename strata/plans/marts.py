@@ -13,6 +13,7 @@ producing rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,10 +54,16 @@ def materialize_marts(spark: SparkSession, tables: dict[str, DataFrame], store:
     Each mart is published as a new version of its table in ``store``; its
     row count is observed while writing, in the same pass.
     """
-    results = []
-    for name, path in mart_files(folder).items():
-        df = run_mart(spark, tables, path.read_text())
+    register_views(tables)
+
+    def one_mart(item) -> tuple[str, int]:
+        name, path = item
+        df = spark.sql(path.read_text().strip().rstrip(";"))
         obs = Observation(f"mart_{name}")
         store.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
-        results.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    # Marts only read the views: they are built side by side from separate threads.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(one_mart, mart_files(folder).items()))
     return spark.createDataFrame(results, "mart string, rows bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark import StorageLevel
@@ -72,16 +73,17 @@ def rebuild_tables(spark: SparkSession, inp: Inputs, store: TableStore, version:
 
     Each table is typed from its own partitions of the raw log and its
     tagged changes are kept while they feed the counts, the quarantine and
-    the fold. Per table: count, replace the quarantine, fold (current state
-    with tombstones, or history plus the valid changes it is recomputed
-    from), publish. Unroutable entries are counted from the partitions of no
+    the fold. Per table, with the tables side by side: count, replace the
+    quarantine, fold (current state with tombstones, or history plus the
+    valid changes it is recomputed from), publish. Unroutable entries are counted from the partitions of no
     registered table. Statistics are stored as a table. Every write is keyed
     by ``version``, so rerunning the same rebuild leaves every table
     unchanged.
     """
     log = read_raw_log(store)
-    stats = []
-    for name, spec in inp.registry.items():
+
+    def one_table(name: str) -> tuple:
+        spec = inp.registry[name]
         part = log.filter(F.col("table") == F.lit(name))  # partition pruning
         tagged = tag_failures(typed_changes(part, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
         counts = tagged.agg(F.count(F.lit(1)).alias("events"),
@@ -96,7 +98,11 @@ def rebuild_tables(spark: SparkSession, inp: Inputs, store: TableStore, version:
             store.write(f"{name}_state", state_with_tombstones(valid, spec), version=version)
             rows = live_rows(store.read(f"{name}_state"), spec).count()
         tagged.unpersist()
-        stats.append((name, int(counts["events"]), int(counts["quarantined"]), int(rows)))
+        return (name, int(counts["events"]), int(counts["quarantined"]), int(rows))
+
+    # Tables are independent: their jobs run side by side from separate threads.
+    with ThreadPoolExecutor(max_workers=max(1, len(inp.registry))) as pool:
+        stats = list(pool.map(one_table, list(inp.registry)))
     known = list(inp.registry)
     stray = log.filter(F.col("table").isNull() | ~F.col("table").isin(known)).count()
     stats.append((None, int(stray), 0, 0))
