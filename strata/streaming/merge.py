@@ -22,6 +22,7 @@ base a rebuild may write before the stream starts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -66,10 +67,9 @@ class MergeBatch:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         # Tables present in this batch: one small grouped count (bounded by the registry).
         present = {r["table"] for r in batch.groupBy("table").count().collect()}
-        audit = []
-        for name, spec in self.registry.items():
-            if name not in present:
-                continue
+
+        def one_table(name: str) -> tuple:
+            spec = self.registry[name]
             tagged = tag_failures(typed_changes(batch, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
             counts = tagged.agg(F.count(F.lit(1)).alias("events"),
                                 F.count_if(F.size(DQ_FAILURES) > 0).alias("quarantined")).first()
@@ -78,8 +78,13 @@ class MergeBatch:
                 self.store.write(f"quarantine_batches/{name}/b{int(batch_id):012d}",
                                  quarantine_rows(rejected, spec), version=0)
             self._merge(spec, valid, version)
-            audit.append((int(batch_id), name, int(counts["events"]), int(counts["quarantined"])))
             tagged.unpersist()
+            return (int(batch_id), name, int(counts["events"]), int(counts["quarantined"]))
+
+        # Tables are independent within a batch: their jobs run side by side.
+        names = [n for n in self.registry if n in present]
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            audit = list(pool.map(one_table, names))
         batch.unpersist()
         spark = batch.sparkSession
         self.store.write(audit_name, spark.createDataFrame(audit, AUDIT_SCHEMA), version=0, rebalance=False)
