@@ -38,6 +38,8 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
 
 def shared_log(inp: Inputs) -> DataFrame:
     """The decoded log of both sources, kept for several per-table passes."""
+    if inp.share_log:
+        return inp.log()
     return inp.log().persist(StorageLevel.MEMORY_AND_DISK)
 
 

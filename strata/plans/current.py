@@ -112,7 +112,8 @@ def replay_orders_in_batches(spark: SparkSession, folder: str, batches: int = 10
     store.write("orders", state_with_tombstones(inp.valid("orders", bus=False), spec), version=0)
     bus = inp.decoded_bus().filter(F.col("table") == "orders")
     # Range cut points of the arrival order (an approximate quantile pass; cuts need not be exact).
-    with_t = bus.withColumn("__t", F.unix_micros(F.col("kafka_ts")))
+    # Decoded once and stored: every batch below reads its range from it.
+    with_t = keep_result(bus.withColumn("__t", F.unix_micros(F.col("kafka_ts"))))
     cuts = with_t.agg(F.percentile_approx("__t", [i / batches for i in range(1, batches)], 10_000)).first()[0] or []
     bounds = [None, *sorted(set(cuts)), None]
     for b in range(len(bounds) - 1):
@@ -131,7 +132,7 @@ def replay_orders_in_batches(spark: SparkSession, folder: str, batches: int = 10
 
 def tombstone_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys of every table whose newest valid change is a delete."""
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, share_log=True)
     parts = []
     for name, spec in inp.registry.items():
         key = spec.key_columns[0]
@@ -224,7 +225,7 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     time segments, see :mod:`strata.operators.sequence`). The carried
     version applies if the order falls before its end.
     """
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, share_log=True)
     orders = keep_result(snapshot(inp.valid("orders"), inp.registry["orders"]))
     hist = scd2_history(inp.valid("customers", keep=True), inp.registry["customers"])
     order_ms = F.unix_millis(F.try_to_timestamp(F.col("created_at")))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.decode import change_log, decode_records
@@ -27,9 +28,11 @@ from strata.spec import Registry, load_registry
 class Inputs:
     """Lazy access to the inputs in one folder of parquet tables."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, share_log: bool = False):
+        """``share_log=True`` decodes the log once and keeps it for every table read from it."""
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.share_log = share_log
         self._kept: dict[tuple, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -52,9 +55,16 @@ class Inputs:
 
     def log(self, bus: bool = True, archive: bool = True) -> DataFrame:
         """Decoded log of the subscribed bus records and/or every archive line."""
-        return change_log(self.bus_records() if bus else None,
-                          self.archive_lines() if archive else None,
-                          self.registry.topic_pattern())
+        key = ("log", bus, archive)
+        if key in self._kept:
+            return self._kept[key]
+        decoded = change_log(self.bus_records() if bus else None,
+                             self.archive_lines() if archive else None,
+                             self.registry.topic_pattern())
+        if self.share_log:
+            decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept[key] = decoded
+        return decoded
 
     def decoded_bus(self) -> DataFrame:
         """Subscribed bus records decoded with their transport metadata."""

@@ -136,7 +136,7 @@ def referential_orphans(spark: SparkSession, folder: str) -> DataFrame:
     the children is split across tasks by adaptive execution's skew
     handling of the join.
     """
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, share_log=True)
     reg = inp.registry
     orders = keep_result(snapshot(inp.valid("orders"), reg["orders"]))
     items = snapshot(inp.valid("order_items"), reg["order_items"])

@@ -14,7 +14,7 @@ from strata.operators.quality import gate, split_valid, tag_failures
 from strata.operators.routing import typed_changes
 from strata.operators.state import live_rows, state_with_tombstones
 from strata.plans.changes import stats_frame, write_quarantine
-from strata.plans.inputs import Inputs, keep_result
+from strata.plans.inputs import Inputs
 from strata.plans.marts import BUILTIN_MARTS, materialize_marts, mart_sql, run_mart
 from strata.sources.raw_log import read_raw_log, write_raw_log
 from strata.sources.store import TableStore, run_folder
@@ -25,20 +25,23 @@ STATS_SCHEMA = "`table` string, events bigint, quarantined bigint, rows bigint"
 def current_tables(inp: Inputs) -> dict[str, DataFrame]:
     """Views for the marts: current state of each table, history for tables that keep it.
 
-    Each table is checkpointed, so a mart that reads a view several times
-    (the decile ranking does) scans stored rows instead of refolding them.
+    Each table is kept (memory, spilling to disk) when first read, so a mart
+    that reads a view several times (the decile ranking does) folds it once,
+    and a view no mart reads is never computed.
     """
     out = {}
     for name, spec in inp.registry.items():
-        v = inp.valid(name, keep=spec.keeps_history)
-        folded = scd2_history(v, spec) if spec.keeps_history else live_rows(state_with_tombstones(v, spec), spec)
-        out[name] = keep_result(folded)
+        if spec.keeps_history:
+            folded = scd2_history(inp.valid(name, keep=True), spec)
+        else:
+            folded = live_rows(state_with_tombstones(inp.valid(name), spec), spec)
+        out[name] = folded.persist(StorageLevel.MEMORY_AND_DISK)
     return out
 
 
 def mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One built-in mart computed from the current tables."""
-    return run_mart(spark, current_tables(Inputs(spark, folder)), mart_sql(name))
+    return run_mart(spark, current_tables(Inputs(spark, folder, share_log=True)), mart_sql(name))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,14 +148,14 @@ def quality_gate(spark: SparkSession, folder: str, threshold_pct: float = 5.0) -
 def sql_marts(spark: SparkSession, folder: str, store_root: str | None = None,
               mart_folder: str | Path = BUILTIN_MARTS) -> DataFrame:
     """Materialize every mart of ``mart_folder`` from the current tables; ``mart, rows``."""
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, share_log=True)
     store = TableStore(spark, store_root or run_folder(spark, "marts"))
     return materialize_marts(spark, current_tables(inp), store, mart_folder)
 
 
 def custom_mart(spark: SparkSession, folder: str, sql_file: str, store_root: str | None = None) -> DataFrame:
     """Run a user-supplied SQL mart file over the current-table views and store its result."""
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, share_log=True)
     store = TableStore(spark, store_root or run_folder(spark, "custom-mart"))
     name = Path(sql_file).stem
     df = run_mart(spark, current_tables(inp), Path(sql_file).read_text())
