@@ -54,6 +54,9 @@ JOBS = {
     "order_lifecycle": profiles.order_lifecycle,
     "hot_keys": profiles.hot_keys,
     "referential_orphans": profiles.referential_orphans,
+    "late_events": profiles.late_arrivals,
+    "envelope_encode": log.encode_products,
+    "raw_log_dedup": log.raw_log_dedup,
     "daily_revenue": reporting.daily_revenue,
     "product_sales": reporting.product_sales,
     "top_products": reporting.top_products,
@@ -112,16 +115,33 @@ def test_job_matches_duckdb(spark, sample, duck, name):
 
 
 def test_approximate_jobs_are_close(spark, sample, duck):
+    from strata.plans.oracles import SHARED, STATEMENTS
+
+    shared = "WITH\n" + (STATEMENTS / f"{SHARED}.sql").read_text().strip() + "\n"
+    exact_keys = {(t, str(d)): (k, e) for t, d, k, e in duck.sql(shared + """,
+        ids AS (
+          SELECT "table", ts_ms,
+            CASE WHEN json_type(img, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(img, '$.id') AS BIGINT) END AS id
+          FROM images WHERE "table" IN (SELECT table_name FROM table_registry) AND ts_ms IS NOT NULL)
+        SELECT "table", DATE '1970-01-01' + CAST(floor(ts_ms / 86400000) AS INTEGER), count(DISTINCT id), count(*)
+        FROM ids WHERE id IS NOT NULL GROUP BY ALL""").fetchall()}
     approx = {(r.table, str(r.day)): (r.keys, r.events) for r in profiles.distinct_keys_daily(spark, sample).collect()}
-    exact = duck.sql(oracle_queries()["hot_keys"].split("counts AS")[0].rstrip().rstrip(",")
-                     + "\nSELECT \"table\", count(DISTINCT id), count(*) FROM ids JOIN log USING (\"table\") "
-                     "WHERE false GROUP BY ALL").fetchall()
-    assert exact == []
-    assert all(k <= e for k, e in approx.values())
-    lat = profiles.fulfilment_latency(spark, sample).collect()
-    assert all(r.p50_hours <= r.p90_hours for r in lat)
-    lag = profiles.ingest_lag(spark, sample).collect()
-    assert all(r.p50_ms <= r.p90_ms <= r.p99_ms for r in lag)
+    assert set(approx) == set(exact_keys)
+    within = sum(abs(approx[k][0] - exact_keys[k][0]) <= 0.05 * exact_keys[k][0] for k in approx)
+    assert within >= 0.99 * len(approx)
+    assert all(approx[k][1] == exact_keys[k][1] and approx[k][0] <= approx[k][1] for k in approx)
+
+    lag = {(r.table, str(r.day)): r for r in profiles.ingest_lag(spark, sample).collect()}
+    exact = duck.sql(shared + """
+        SELECT "table", CAST(timezone('UTC', kafka_ts) AS DATE), list(epoch_ms(kafka_ts) - ts_ms ORDER BY epoch_ms(kafka_ts) - ts_ms)
+        FROM log WHERE topic IS NOT NULL AND "table" IS NOT NULL AND ts_ms IS NOT NULL GROUP BY ALL""").fetchall()
+    for table, day, lags in exact:
+        row = lag[(table, str(day))]
+        assert row.events == len(lags)
+        for p, got in ((0.5, row.p50_ms), (0.9, row.p90_ms), (0.99, row.p99_ms)):
+            lo = lags[max(0, int((p - 0.01) * len(lags)) - 1)]
+            hi = lags[min(len(lags) - 1, int((p + 0.01) * len(lags)) + 1)]
+            assert lo <= got <= hi
 
 
 def test_latest_per_key_plans_a_partial_top_one(spark, sample):
