@@ -16,8 +16,11 @@ MONEY = DecimalType(18, 2)
 
 
 def to_cents(amount: Column) -> Column:
-    """Whole cents of a double amount as a long (half away from zero); NULL stays NULL."""
-    return (amount.cast(DecimalType(20, 2)) * F.lit(100)).cast("long")
+    """Whole cents of a double amount as a long (half away from zero).
+
+    NULL stays NULL, and so does an amount too large for money.
+    """
+    return (amount.try_cast(DecimalType(20, 2)) * F.lit(100)).cast("long")
 
 
 def cents_to_money(cents: Column) -> Column:

@@ -18,7 +18,7 @@ per_customer AS (
   SELECT
     customer_id,
     COUNT(*) AS orders,
-    SUM(CAST(CAST(total_amount AS DECIMAL(20, 2)) * 100 AS BIGINT)) AS cents
+    SUM(CAST(TRY_CAST(total_amount AS DECIMAL(20, 2)) * 100 AS BIGINT)) AS cents
   FROM orders
   WHERE customer_id IS NOT NULL AND status IS DISTINCT FROM 'cancelled'
   GROUP BY customer_id

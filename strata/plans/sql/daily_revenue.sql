@@ -6,7 +6,7 @@ WITH priced AS (
   SELECT
     TRY_CAST(SUBSTR(created_at, 1, 10) AS DATE) AS order_date,
     status,
-    CAST(CAST(total_amount AS DECIMAL(20, 2)) * 100 AS BIGINT) AS cents
+    CAST(TRY_CAST(total_amount AS DECIMAL(20, 2)) * 100 AS BIGINT) AS cents
   FROM orders
 ),
 daily AS (

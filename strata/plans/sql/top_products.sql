@@ -7,7 +7,7 @@ WITH item_totals AS (
   SELECT
     product_id,
     SUM(quantity) AS units,
-    SUM(CAST(CAST(quantity * unit_price AS DECIMAL(20, 2)) * 100 AS BIGINT)) AS cents
+    SUM(CAST(TRY_CAST(quantity * unit_price AS DECIMAL(20, 2)) * 100 AS BIGINT)) AS cents
   FROM order_items
   GROUP BY product_id
 ),
