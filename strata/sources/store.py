@@ -80,25 +80,48 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _attempts(self, name: str) -> list[tuple[int, str]]:
+        """Version directories of a table as (version, directory), newest version first."""
+        found = []
+        for d in self._list_dirs(self.table_path(name)):
+            m = _VERSION_DIR.match(d)
+            if m:
+                found.append((int(m.group(1)), d))
+        return sorted(found, key=lambda vd: (-vd[0], vd[1]))
+
+    def _complete(self, name: str, directory: str) -> bool:
+        return self._exists(f"{self.table_path(name)}/{directory}/_SUCCESS")
+
     def complete_versions(self, name: str) -> dict[int, str]:
         """Complete versions of a table: version number to directory (first complete attempt)."""
         found: dict[int, str] = {}
-        for d in sorted(self._list_dirs(self.table_path(name))):
-            m = _VERSION_DIR.match(d)
-            if not m:
-                continue
-            v = int(m.group(1))
-            full = f"{self.table_path(name)}/{d}"
-            if v not in found and self._exists(f"{full}/_SUCCESS"):
-                found[v] = full
+        for v, d in self._attempts(name):
+            if v not in found and self._complete(name, d):
+                found[v] = f"{self.table_path(name)}/{d}"
         return found
 
+    def _newest(self, name: str, below: int | None = None, version: int | None = None) -> tuple[int, str] | None:
+        """Newest complete version (below ``below``, or exactly ``version``), checking newest first.
+
+        One directory listing plus a marker check per attempt until the
+        first complete one, so reads stay cheap as versions accumulate.
+        """
+        for v, d in self._attempts(name):
+            if version is not None and v != version:
+                continue
+            if below is not None and v >= below:
+                continue
+            if self._complete(name, d):
+                return v, f"{self.table_path(name)}/{d}"
+        return None
+
     def latest_version(self, name: str, below: int | None = None) -> int | None:
-        vs = [v for v in self.complete_versions(name) if below is None or v < below]
-        return max(vs) if vs else None
+        hit = self._newest(name, below=below)
+        return None if hit is None else hit[0]
 
     def version_path(self, name: str, version: int) -> str | None:
-        return self.complete_versions(name).get(version)
+        hit = self._newest(name, version=version)
+        return None if hit is None else hit[1]
 
     # -- read and write ------------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None, below: int | None = None,
@@ -108,15 +131,12 @@ class TableStore:
         A missing table means no prior state: returns an empty DataFrame of
         ``schema`` when one is given, else None.
         """
-        versions = self.complete_versions(name)
-        if version is None:
-            cands = [v for v in versions if below is None or v < below]
-            version = max(cands) if cands else None
-        if version is None or version not in versions:
+        hit = self._newest(name, below=below, version=version)
+        if hit is None:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        path = versions[version]
+        path = hit[1]
         reader = self.spark.read.option("basePath", path)
         if schema is not None:
             reader = reader.schema(schema)
