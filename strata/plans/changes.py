@@ -108,9 +108,12 @@ def write_quarantine(store: TableStore, rejected: DataFrame, spec, version: int
     rows = quarantine_rows(rejected, spec)
     if expected == 0 or (expected is None and rows.isEmpty()):
         return 0
+    name = f"quarantine/{spec.name}"
+    if version is not None and store.version_path(name, version) is not None:
+        return store.read(name, version=version).count()  # written by an earlier run
     obs = Observation(f"quarantine_{spec.name}")
-    store.write(f"quarantine/{spec.name}", rows.observe(obs, F.count(F.lit(1)).alias("n")), version=version)
-    return int(obs.get["n"]) if obs.get else 0
+    store.write(name, rows.observe(obs, F.count(F.lit(1)).alias("n")), version=version)
+    return int(obs.get["n"])
 
 
 def read_quarantine(store: TableStore, names) -> DataFrame | None:

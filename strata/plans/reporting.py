@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.history import scd2_history
@@ -93,13 +93,24 @@ def rebuild_tables(spark: SparkSession, inp: Inputs, store: TableStore, version:
                             F.count_if(F.size("dq_failures") > 0).alias("quarantined")).first()
         valid, rejected = split_valid(tagged)
         write_quarantine(store, rejected, spec, version=version, expected=counts["quarantined"])
+        # Resulting rows are counted while the table is written, in the same pass
+        # (or read back when this version was already written by an earlier run).
+        target = name if spec.keeps_history else f"{name}_state"
+        done_before = store.version_path(target, version) is not None
+        obs = Observation(f"rows_{name}_{version}")
         if spec.keeps_history:
             store.write(f"{name}_changes", valid, version=version)
-            store.write(name, scd2_history(store.read(f"{name}_changes"), spec), version=version)
-            rows = store.read(name).count()
+            history = scd2_history(store.read(f"{name}_changes"), spec)
+            store.write(name, history.observe(obs, F.count(F.lit(1)).alias("rows")), version=version)
         else:
-            store.write(f"{name}_state", state_with_tombstones(valid, spec), version=version)
-            rows = live_rows(store.read(f"{name}_state"), spec).count()
+            state = state_with_tombstones(valid, spec)
+            live = F.count_if(~F.coalesce(F.col("op") == F.lit("d"), F.lit(False))).alias("rows")
+            store.write(f"{name}_state", state.observe(obs, live), version=version)
+        if done_before:
+            stored = store.read(target)
+            rows = (stored if spec.keeps_history else live_rows(stored, spec)).count()
+        else:
+            rows = obs.get["rows"]
         tagged.unpersist()
         return (name, int(counts["events"]), int(counts["quarantined"]), int(rows))
 

@@ -50,3 +50,15 @@ def test_raw_log_partitions_and_compaction(spark, scratch):
     one_day = read_raw_log(store).filter("`table` = 'a' AND ingest_date = DATE '1970-01-02'")
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and one_day.count() == 3
+
+
+def test_rerunning_a_rebuild_version_changes_nothing(spark, data_dir, scratch):
+    from strata.plans.inputs import Inputs
+    from strata.plans.reporting import rebuild
+
+    inp = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, scratch)
+    first = sorted(tuple(r) for r in rebuild(spark, inp, store, version=0).collect() if r.table)
+    again = sorted(tuple(r) for r in rebuild(spark, inp, store, version=0).collect() if r.table)
+    assert first == again
+    assert store.latest_version("orders_state") == 0 and store.latest_version("quarantine/orders") == 0
