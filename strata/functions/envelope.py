@@ -80,8 +80,17 @@ def millis_to_timestamp(ms: Column) -> Column:
 
 
 def decoded_columns(value: Column) -> list[Column]:
-    """The seven decoded header columns of the raw log for an envelope column."""
-    e = parse_envelope(value)
+    """The seven decoded header columns of the raw log for an envelope column.
+
+    Every column refers to the parse of ``value``; when selecting them from a
+    DataFrame prefer :func:`header_fields` over a parsed struct column, so the
+    text is parsed once per row rather than once per field.
+    """
+    return header_fields(parse_envelope(value))
+
+
+def header_fields(e: Column) -> list[Column]:
+    """The seven decoded header columns from a parsed envelope struct (:func:`parse_envelope`)."""
     ts = long_or_null(e["ts_ms"])
     return [
         e["op"].alias("op"),
