@@ -144,6 +144,27 @@ def test_approximate_jobs_are_close(spark, sample, duck):
             assert lo <= got <= hi
 
 
+def test_fulfilment_percentiles_within_one_percent(spark, sample, duck):
+    from strata.plans.oracles import statement
+
+    lifecycle = statement("order_lifecycle")
+    exact = duck.sql(f"""
+        WITH life AS ({lifecycle})
+        SELECT CAST(placed_at AS DATE) - CAST((dayofweek(placed_at) + 6) % 7 AS INTEGER) AS week,
+               list((epoch_ms(delivered_at) - epoch_ms(placed_at)) / 3600000.0
+                    ORDER BY epoch_ms(delivered_at) - epoch_ms(placed_at))
+        FROM life WHERE placed_at IS NOT NULL AND delivered_at IS NOT NULL GROUP BY ALL""").fetchall()
+    got = {str(r.week): r for r in profiles.fulfilment_latency(spark, sample).collect()}
+    assert set(got) == {str(w) for w, _ in exact}
+    for week, hours in exact:
+        row = got[str(week)]
+        assert row.orders == len(hours)
+        for p, value in ((0.5, row.p50_hours), (0.9, row.p90_hours)):
+            lo = hours[max(0, int((p - 0.01) * len(hours)) - 1)]
+            hi = hours[min(len(hours) - 1, int((p + 0.01) * len(hours)) + 1)]
+            assert lo - 1e-9 <= value <= hi + 1e-9
+
+
 def test_latest_per_key_plans_a_partial_top_one(spark, sample):
     plan = current.newest_order_changes(spark, sample)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
