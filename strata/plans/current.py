@@ -151,7 +151,7 @@ def orders_diff(spark: SparkSession, folder: str, t1: str = "2025-04-01T00:00:00
                 t2: str = "2025-05-01T00:00:00Z") -> DataFrame:
     inp = Inputs(spark, folder)
     spec = inp.registry["orders"]
-    valid = inp.valid("orders")
+    valid = inp.valid("orders", keep=True)  # read by both states
     a = state_as_of(valid, spec, to_millis(t1))
     b = state_as_of(valid, spec, to_millis(t2))
     return state_diff(a, b, spec, show="status")
@@ -238,7 +238,8 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
         F.unix_millis(F.col("effective_from")).alias("__t"), F.lit(0).alias("__kind"),
         F.struct("city", "tier", F.unix_millis(F.col("effective_to")).alias("to_ms")).alias("__ver"))
     placed = F.col("cust").isNotNull() & F.col("__t").isNotNull()
-    timeline = version_rows.unionByName(order_rows).filter(placed)
+    # Stored once: the hot-key check and the scan both read it.
+    timeline = keep_result(version_rows.unionByName(order_rows).filter(placed))
     order = Order(("__t", "__kind"), "__t")  # a version starting at the order's instant applies
     seg = with_segments(timeline, ["cust"], order)
     carried = drop_segments(last_known(seg, ["cust"], order, F.col("__ver"), "__asof"))
