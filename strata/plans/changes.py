@@ -49,18 +49,22 @@ def typed_table_changes(spark: SparkSession, folder: str, table: str) -> DataFra
 
 
 def typed_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers changes from both sources: ``op, ts_ms, lsn`` and the declared payload columns."""
     return typed_table_changes(spark, folder, "customers")
 
 
 def typed_product_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products changes from both sources; a price sent as a JSON string reads as NULL."""
     return typed_table_changes(spark, folder, "products")
 
 
 def typed_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders changes from both sources: ``op, ts_ms, lsn`` and the declared payload columns."""
     return typed_table_changes(spark, folder, "orders")
 
 
 def typed_order_item_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-item changes from both sources: ``op, ts_ms, lsn`` and the declared payload columns."""
     return typed_table_changes(spark, folder, "order_items")
 
 

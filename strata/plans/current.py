@@ -51,14 +51,17 @@ def table_snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def product_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Live products after all valid changes of both sources in change order."""
     return table_snapshot(spark, folder, "products")
 
 
 def order_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Live orders after all valid changes of both sources in change order."""
     return table_snapshot(spark, folder, "orders")
 
 
 def order_item_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Live order items after all valid changes of both sources in change order."""
     return table_snapshot(spark, folder, "order_items")
 
 
@@ -143,12 +146,14 @@ def tombstone_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_as_of(spark: SparkSession, folder: str, as_of: str = "2025-04-15T00:00:00Z") -> DataFrame:
+    """Live orders as they stood at ``as_of``: only valid changes up to that instant are folded."""
     inp = Inputs(spark, folder)
     return state_as_of(inp.valid("orders"), inp.registry["orders"], to_millis(as_of))
 
 
 def orders_diff(spark: SparkSession, folder: str, t1: str = "2025-04-01T00:00:00Z",
                 t2: str = "2025-05-01T00:00:00Z") -> DataFrame:
+    """Orders inserted, deleted or updated between ``t1`` and ``t2``, with the status on each side."""
     inp = Inputs(spark, folder)
     spec = inp.registry["orders"]
     valid = inp.valid("orders", keep=True)  # read by both states
@@ -160,11 +165,13 @@ def orders_diff(spark: SparkSession, folder: str, t1: str = "2025-04-01T00:00:00
 # -- history ---------------------------------------------------------------------
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of customers from all valid changes of both sources."""
     inp = Inputs(spark, folder)
     return scd2_history(inp.valid("customers", keep=True), inp.registry["customers"])
 
 
 def customer_changes_without_noops(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid customer changes without the updates that change no tracked attribute."""
     inp = Inputs(spark, folder)
     spec = inp.registry["customers"]
     out = collapse_noops(inp.valid("customers", keep=True), spec)
@@ -172,6 +179,7 @@ def customer_changes_without_noops(spark: SparkSession, folder: str) -> DataFram
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Current (open-ended) version of every live customer."""
     return current_versions(customer_history(spark, folder))
 
 
@@ -191,6 +199,7 @@ def merged_customer_history(spark: SparkSession, folder: str, store_root: str |
 
 
 def customers_as_of(spark: SparkSession, folder: str, as_of: str = "2025-05-01T00:00:00Z") -> DataFrame:
+    """Customer attributes valid at ``as_of``, from the Type 2 history."""
     hist = customer_history(spark, folder)
     at = millis_to_timestamp(F.lit(to_millis(as_of)))
     return versions_as_of(hist, at).select("id", "name", "email", "city", "tier")
@@ -210,6 +219,7 @@ def tier_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_price_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of product prices: one row per price version."""
     inp = Inputs(spark, folder)
     spec = inp.registry["products"]
     hist = scd2_history(inp.valid("products", keep=True), spec, tracked=["price"])

@@ -62,6 +62,7 @@ def lifecycle_frame(valid_orders: DataFrame) -> DataFrame:
 
 
 def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: first time it reached each status, and whether its newest valid change is a delete."""
     return lifecycle_frame(Inputs(spark, folder).valid("orders"))
 
 
