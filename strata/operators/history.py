@@ -113,15 +113,20 @@ def merge_history(stored_changes: DataFrame, history: DataFrame, batch: DataFram
     Only keys the batch touches are recomputed, from all of their valid
     changes old and new, so a late change can split a version or turn an
     earlier no-op into a real version. Versions of untouched keys are kept
-    as they are. The stored changes gain the batch, without repeats of a
-    change already stored (same key and order values).
+    as they are. The touched keys' changes are checkpointed into the
+    session's checkpoint folder, which must be set. The stored changes gain
+    the batch, without repeats of a change already stored (same key and
+    order values).
     """
     keys = list(spec.key_columns)
     cols = [*CHANGE_COLUMNS, *spec.payload_columns]
     new = batch.select(*cols).filter(_not_null(keys))
     touched = new.select(*keys).distinct()
     old_touched = stored_changes.select(*cols).join(touched, keys, "left_semi")
-    recomputed = scd2_history(old_touched.unionByName(new), spec, tracked, hot_key_rows)
+    # The touched keys' changes feed both the hot-key check and the scans:
+    # checkpointed once so the semi join against all stored changes runs once.
+    touched_changes = old_touched.unionByName(new).checkpoint(eager=True)
+    recomputed = scd2_history(touched_changes, spec, tracked, hot_key_rows)
     kept = history.join(touched, keys, "left_anti")
     merged = kept.unionByName(recomputed.select(*history.columns))
     key_order = [*keys, *spec.order_columns]
@@ -137,8 +142,11 @@ def version_transitions(history: DataFrame, spec: TableSpec, column: str,
     version's ``effective_from``). NULL counts as a value.
     """
     keys = list(spec.key_columns)
-    h = history.withColumn("__from_ms", F.unix_millis(F.col("effective_from")))
-    order = Order(("__from_ms",), "__from_ms")
+    # Versions sort by start, then end with the open-ended one last, so a
+    # zero-length version sorts before the one that starts when it ends.
+    h = (history.withColumn("__from_ms", F.unix_millis(F.col("effective_from")))
+         .withColumn("__to_ms", F.coalesce(F.unix_millis(F.col("effective_to")), F.lit(2 ** 63 - 1))))
+    order = Order(("__from_ms", "__to_ms"), "__from_ms")
     seg = with_segments(h, keys, order, hot_key_rows)
     prev = previous_values(seg, keys, order, [column, "effective_to"], out="__prev")
     touching = F.col("__prev")["effective_to"] == F.col("effective_from")
