@@ -59,9 +59,17 @@ RAW_LOG_SCHEMA = StructType([
 MS_PER_DAY = 86_400_000
 
 
+CORRUPT = "_corrupt_record"
+_PARSE_SCHEMA = StructType([*ENVELOPE_HEADER.fields, StructField(CORRUPT, StringType())])
+
+
 def parse_envelope(value: Column) -> Column:
-    """Struct of the header fields; every field NULL when ``value`` is not a JSON object."""
-    return F.from_json(value.cast("string"), ENVELOPE_HEADER)
+    """Struct of the header fields, plus ``_corrupt_record`` holding text that did not parse.
+
+    A truncated line keeps whatever fields were read before the break, so
+    :func:`header_fields` uses the corrupt-record column to null them all.
+    """
+    return F.from_json(value.cast("string"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def long_or_null(text: Column) -> Column:
@@ -90,15 +98,23 @@ def decoded_columns(value: Column) -> list[Column]:
 
 
 def header_fields(e: Column) -> list[Column]:
-    """The seven decoded header columns from a parsed envelope struct (:func:`parse_envelope`)."""
-    ts = long_or_null(e["ts_ms"])
+    """The seven decoded header columns from a parsed envelope struct (:func:`parse_envelope`).
+
+    Every column is NULL when the text is not a whole JSON object.
+    """
+    whole = e[CORRUPT].isNull()
+
+    def field(c: Column) -> Column:
+        return F.when(whole, c)
+
+    ts = long_or_null(field(e["ts_ms"]))
     return [
-        e["op"].alias("op"),
+        field(e["op"]).alias("op"),
         ts.alias("ts_ms"),
-        e["source"]["table"].alias("table"),
-        long_or_null(e["source"]["lsn"]).alias("lsn"),
-        e["before"].alias("before_json"),
-        e["after"].alias("after_json"),
+        field(e["source"]["table"]).alias("table"),
+        long_or_null(field(e["source"]["lsn"])).alias("lsn"),
+        field(e["before"]).alias("before_json"),
+        field(e["after"]).alias("after_json"),
         utc_date_of_millis(ts).alias("ingest_date"),
     ]
 

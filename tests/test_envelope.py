@@ -62,3 +62,11 @@ def test_encode_then_decode_round_trip(spark):
     enc = rows.select(encode_envelope("customers", F.lit("r"), after, None, F.lit(9), F.lit(0)).alias("value"))
     back = typed_changes(decode_records(enc), CUSTOMERS).select(*CUSTOMERS.payload_columns)
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_line_cut_after_complete_images_decodes_to_nulls(spark):
+    # Made-up line cut short inside "source", after both images were written in full.
+    line = ('{"before":{"id":1,"status":"placed"},"after":{"id":1,"status":"paid"},'
+            '"source":{"version":"2","table":"ord')
+    row = decode_records(spark.createDataFrame([(line,)], "value string")).first()
+    assert (row.op, row.ts_ms, row.table, row.lsn, row.before_json, row.after_json, row.ingest_date) == (None,) * 7
