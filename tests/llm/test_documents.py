@@ -78,7 +78,7 @@ def components(items, linked):
 
     def find(x):
         while root[x] != x:
-            x = root[x]
+            root[x] = x = root[root[x]]
         return x
 
     items = list(items)
@@ -107,7 +107,7 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert sorted(map(repr, map(tuple, simhash.near_duplicates(docs).collect()))) == sorted(map(repr, expected))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(least.values())
 
 
 @pytest.mark.parametrize("distance", [0, 1, 4, 7])
