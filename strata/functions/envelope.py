@@ -77,14 +77,22 @@ def long_or_null(text: Column) -> Column:
     return text.try_cast("bigint")
 
 
+def in_calendar(ms: Column) -> Column:
+    """Whether an epoch-millisecond instant lies in the years 1 to 9999."""
+    return ms.between(-62_135_596_800_000, 253_402_300_799_999)
+
+
 def utc_date_of_millis(ms: Column) -> Column:
-    """UTC calendar day of an epoch-millisecond instant, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar day of an epoch-millisecond instant, independent of the session zone.
+
+    NULL outside the years 1 to 9999, as for a time sent in nanoseconds.
+    """
+    return F.when(in_calendar(ms), F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).try_cast("int")))
 
 
 def millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp (exact, unlike dividing by 1000 and casting)."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a timestamp (exact, unlike dividing by 1000 and casting); NULL outside years 1 to 9999."""
+    return F.timestamp_millis(F.when(in_calendar(ms), ms))
 
 
 def decoded_columns(value: Column) -> list[Column]:

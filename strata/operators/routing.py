@@ -21,7 +21,7 @@ def typed_changes(log: DataFrame, spec: TableSpec) -> DataFrame:
     """
     image = chosen_image(F.col("op"), F.col("before_json"), F.col("after_json"))
     parsed = (log.filter(F.col("table") == F.lit(spec.name))
-              .select(*CHANGE_COLUMNS, F.from_json(image, spec.schema).alias("__row")))
+              .select(*CHANGE_COLUMNS, F.from_json(image, spec.schema, {"allowNonNumericNumbers": "false"}).alias("__row")))
     return parsed.select(*CHANGE_COLUMNS, *[F.col("__row")[c].alias(c) for c in spec.payload_columns])
 
 

@@ -106,13 +106,15 @@ def write_quarantine(store: TableStore, rejected: DataFrame, spec, version: int
     """Store one table's rejected changes as a new quarantine version; returns the row count.
 
     A version replaces earlier contents, so a rerun or a replayed batch never
-    appends the same rejects again. Nothing is written when there are no
-    rejects (``expected`` passes a count already known, saving a pass).
+    appends the same rejects again. Without rejects an empty version is
+    written if an earlier one exists, and else nothing (``expected`` passes a count already known, saving a pass).
     """
     rows = quarantine_rows(rejected, spec)
+    name = f"quarantine/{spec.name}"
     if expected == 0 or (expected is None and rows.isEmpty()):
+        if store.latest_version(name) is not None:
+            store.write(name, rows.limit(0), version=version, rebalance=False)
         return 0
-    name = f"quarantine/{spec.name}"
     if version is not None and store.version_path(name, version) is not None:
         return store.read(name, version=version).count()  # written by an earlier run
     obs = Observation(f"quarantine_{spec.name}")

@@ -13,7 +13,9 @@ producing rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,17 +36,31 @@ def mart_sql(name: str, folder: str | Path = BUILTIN_MARTS) -> str:
     return text.strip().rstrip(";")
 
 
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Expose DataFrames as temporary views under their names."""
-    for name, df in tables.items():
-        if df is not None:
+@contextmanager
+def table_views(spark: SparkSession, tables: dict[str, DataFrame | None]) -> Iterator[None]:
+    """Expose DataFrames as temporary views under their names while a mart's SQL is read.
+
+    Afterwards the views are gone and a caller's own views are back, so a
+    mart never reads a table that it was not given.
+    """
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
+    try:
+        for name, df in tables.items():
+            spark.catalog.dropTempView(name)
+            if df is not None:
+                df.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
             df.createOrReplaceTempView(name)
 
 
 def run_mart(spark: SparkSession, tables: dict[str, DataFrame], sql_text: str) -> DataFrame:
     """The result of one mart's SQL over the given tables."""
-    register_views(tables)
-    return spark.sql(sql_text.strip().rstrip(";"))
+    with table_views(spark, tables):
+        return spark.sql(sql_text.strip().rstrip(";"))
 
 
 def materialize_marts(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore,
@@ -54,16 +70,16 @@ def materialize_marts(spark: SparkSession, tables: dict[str, DataFrame], store:
     Each mart is published as a new version of its table in ``store``; its
     row count is observed while writing, in the same pass.
     """
-    register_views(tables)
+    with table_views(spark, tables):
+        marts = {name: spark.sql(path.read_text().strip().rstrip(";")) for name, path in mart_files(folder).items()}
 
     def one_mart(item) -> tuple[str, int]:
-        name, path = item
-        df = spark.sql(path.read_text().strip().rstrip(";"))
+        name, df = item
         obs = Observation(f"mart_{name}")
         store.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
         return name, int(obs.get["rows"])
 
-    # Marts only read the views: they are built side by side from separate threads.
+    # Marts do not read each other: they are built side by side from separate threads.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(one_mart, mart_files(folder).items()))
+        results = list(pool.map(one_mart, marts.items()))
     return spark.createDataFrame(results, "mart string, rows bigint")

@@ -124,6 +124,12 @@ def rebuild_tables(spark: SparkSession, inp: Inputs, store: TableStore, version:
     return store.read("load_stats")
 
 
+def next_version(inp: Inputs, store: TableStore) -> int:
+    """A version above those of all tables that a rebuild replaces, whoever wrote them."""
+    names = ["load_stats", *(t for n in inp.registry for t in (n, f"{n}_state", f"{n}_changes", f"quarantine/{n}"))]
+    return 1 + max((v for n in names if (v := store.latest_version(n)) is not None), default=-1)
+
+
 def rebuild(spark: SparkSession, inp: Inputs, store: TableStore, version: int = 0) -> DataFrame:
     """Store the raw log, then rebuild every table from it; returns the load statistics."""
     publish_raw_log(inp, store, version)
@@ -142,10 +148,13 @@ def stored_tables(inp: Inputs, store: TableStore) -> dict[str, DataFrame]:
 
 
 def backfill(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Full rebuild of every current-state and history table; returns the statistics."""
+    """Full rebuild of every current-state and history table; returns the statistics.
+
+    In an existing store it replaces all tables, also those a stream has merged.
+    """
     inp = Inputs(spark, folder)
     store = TableStore(spark, store_root or run_folder(spark, "backfill"))
-    return rebuild(spark, inp, store)
+    return rebuild(spark, inp, store, version=next_version(inp, store))
 
 
 def quality_gate(spark: SparkSession, folder: str, threshold_pct: float = 5.0) -> DataFrame:
@@ -184,9 +193,7 @@ def gated_refresh(spark: SparkSession, folder: str, threshold_pct: float = 5.0,
     """
     inp = Inputs(spark, folder)
     store = TableStore(spark, store_root or run_folder(spark, "refresh"))
-    latest = store.latest_version("load_stats")
-    version = 0 if latest is None else latest + 1
-    stats = rebuild(spark, inp, store, version=version)
+    stats = rebuild(spark, inp, store, version=next_version(inp, store))
     verdict = gate(stats, inp.registry, threshold_pct).first()
     passed = verdict["status"] == "PASS"
     if passed:

@@ -98,10 +98,12 @@ def offset_availability(records: DataFrame, starting_offsets: DataFrame | None =
         F.min("offset").alias("earliest"), F.max("offset").alias("latest"), F.count(F.lit(1)).alias("records"))
     if starting_offsets is None:
         return held.withColumn("requested", F.col("earliest")).withColumn("lost", F.lit(0).cast("long"))
-    joined = held.join(starting_offsets, ["topic", "partition"], "left")
+    joined = held.join(starting_offsets, ["topic", "partition"], "full")
     req = F.coalesce(F.col("requested"), F.col("earliest"))
-    return joined.withColumn("requested", req).withColumn(
-        "lost", F.greatest(F.col("earliest") - req, F.lit(0)).cast("long"))
+    # A requested partition without any record has lost at least the offset asked for.
+    lost = F.when(F.col("earliest").isNull(), F.lit(1)).otherwise(F.greatest(F.col("earliest") - req, F.lit(0)))
+    return (joined.withColumn("requested", req).withColumn("lost", lost.cast("long"))
+            .withColumn("records", F.coalesce("records", F.lit(0).cast("long"))))
 
 
 def check_data_loss(availability: DataFrame, fail_on_data_loss: bool = True) -> DataFrame:
@@ -117,5 +119,6 @@ def check_data_loss(availability: DataFrame, fail_on_data_loss: bool = True) ->
         if lost:
             desc = ", ".join(f"{r['topic']}[{r['partition']}] requested {r['requested']} earliest {r['earliest']}"
                              for r in lost[:10])
-            raise DataLossError(f"offsets no longer on the bus: {desc}")
+            more = f" and {len(lost) - 10} more partitions" if len(lost) > 10 else ""
+            raise DataLossError(f"offsets no longer on the bus: {desc}{more}")
     return out

@@ -60,7 +60,6 @@ class MergeBatch:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        version = int(batch_id) + 1
         audit_name = f"audit/b{int(batch_id):012d}"
         if self.store.version_path(audit_name, 0) is not None:
             return  # the whole batch was applied before
@@ -77,7 +76,7 @@ class MergeBatch:
             if counts["quarantined"]:
                 self.store.write(f"quarantine_batches/{name}/b{int(batch_id):012d}",
                                  quarantine_rows(rejected, spec), version=0)
-            self._merge(spec, valid, version)
+            self._merge(spec, valid, int(batch_id))
             tagged.unpersist()
             return (int(batch_id), name, int(counts["events"]), int(counts["quarantined"]))
 
@@ -89,22 +88,26 @@ class MergeBatch:
         spark = batch.sparkSession
         self.store.write(audit_name, spark.createDataFrame(audit, AUDIT_SCHEMA), version=0, rebalance=False)
 
-    def _merge(self, spec: TableSpec, valid: DataFrame, version: int) -> None:
+    def _merge(self, spec: TableSpec, valid: DataFrame, batch_id: int) -> None:
+        """Publish the next version of a table, once for each batch, on top of the newest one."""
+        if self.store.batch_version(state_table(spec), batch_id) is not None:
+            return
         cols = [*CHANGE_COLUMNS, *spec.payload_columns]
         if spec.keeps_history:
-            stored = self.store.read(changes_table(spec), below=version)
-            history = self.store.read(state_table(spec), below=version)
+            own = self.store.batch_version(changes_table(spec), batch_id)
+            stored = self.store.read(changes_table(spec), below=own)
+            history = self.store.read(state_table(spec))
             if stored is None or history is None:
                 new_changes = valid.select(*cols).dropDuplicates(cols)
                 new_history = scd2_history(new_changes, spec)
             else:
                 new_history, new_changes = merge_history(stored, history, valid, spec)
             # Changes first: the history of this version is computed from them.
-            self.store.write(changes_table(spec), new_changes, version=version)
-            self.store.write(state_table(spec), new_history, version=version)
+            self.store.write(changes_table(spec), new_changes, batch_id=batch_id)
+            self.store.write(state_table(spec), new_history, batch_id=batch_id)
         else:
-            prior = self.store.read(state_table(spec), below=version)
-            self.store.write(state_table(spec), merge_changes(prior, valid.select(*cols), spec), version=version)
+            prior = self.store.read(state_table(spec))
+            self.store.write(state_table(spec), merge_changes(prior, valid.select(*cols), spec), batch_id=batch_id)
 
 
 def log_stream(spark: SparkSession, paths: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
@@ -170,14 +173,3 @@ def audit_rows(store: TableStore) -> DataFrame:
 
 def quarantined(store: TableStore, spec: TableSpec) -> DataFrame | None:
     return read_batch_tables(store, f"quarantine_batches/{spec.name}")
-
-
-def base_version(store: TableStore, registry: Registry, valid: dict[str, DataFrame]) -> None:
-    """Write version 0 of every table from a rebuild's valid changes (before the stream starts)."""
-    for name, spec in registry.items():
-        v = valid[name]
-        if spec.keeps_history:
-            store.write(changes_table(spec), v, version=0)
-            store.write(state_table(spec), scd2_history(store.read(changes_table(spec)), spec), version=0)
-        else:
-            store.write(state_table(spec), state_with_tombstones(v, spec), version=0)

@@ -65,7 +65,7 @@ def test_replayed_batch_leaves_tables_unchanged(spark, scratch, registry):
     first = sorted(current_table(store, registry["orders"]).collect())
     merge.process(batch, 0)
     assert sorted(current_table(store, registry["orders"]).collect()) == first
-    assert store.latest_version("orders_state") == 1
+    assert len(store.complete_versions("orders_state")) == 1
 
 
 def test_data_loss_is_an_error_by_default(spark):
