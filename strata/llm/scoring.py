@@ -36,7 +36,7 @@ END = 255
 END_WORD = b""
 
 _LANE = 1000
-_BUFFER = 4_000_000
+_BUFFER = 1_500_000
 
 
 def _buffers(texts: list[bytes | None]) -> Iterator[tuple[int, int, np.ndarray]]:

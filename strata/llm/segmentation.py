@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words whose lattice a task remembers; it starts anew when full.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 20_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
 
 
