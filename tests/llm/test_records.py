@@ -135,8 +135,7 @@ def test_segmentations(spark, tokenizers):
 def test_samples_follow_the_probabilities(tokenizers):
     vocab = segmentation.vocabulary(open(f"{tokenizers}/piece_bpe_32k.model", "rb").read())
     first, second, logs, n = Counter(), Counter(), {}, 6000
-    for seed in range(n):
-        a, b = segmentation.sample("the cat", 2, vocab, seed)
+    for a, b in segmentation.sample(["the cat"] * n, 2, vocab, range(n)):
         first[tuple(a[0])] += 1
         second[tuple(a[0]), tuple(b[0])] += 1
         logs.update({tuple(x[0]): x[1] for x in (a, b)})
