@@ -33,8 +33,9 @@ ENVELOPE_HEADER = StructType([
     StructField("ts_ms", StringType()),
     StructField("before", StringType()),
     StructField("after", StringType()),
-    StructField("source", StructType([StructField("table", StringType()), StructField("lsn", StringType())])),
+    StructField("source", StringType()),
 ])
+_SOURCE = StructType([StructField("table", StringType()), StructField("lsn", StringType())])
 
 # Column order of the raw change log.
 RAW_LOG_COLUMNS = [
@@ -60,16 +61,19 @@ MS_PER_DAY = 86_400_000
 
 
 CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = StructType([*ENVELOPE_HEADER.fields, StructField(CORRUPT, StringType())])
+_PARSE_SCHEMA = StructType([StructField("envelope", ENVELOPE_HEADER), StructField(CORRUPT, StringType())])
 
 
 def parse_envelope(value: Column) -> Column:
-    """Struct of the header fields, plus ``_corrupt_record`` holding text that did not parse.
+    """Struct of the envelope's header fields, plus ``_corrupt_record`` holding text that did not parse.
 
     A truncated line keeps whatever fields were read before the break, so
     :func:`header_fields` uses the corrupt-record column to null them all.
+    The text is parsed as the field of an object: alone, the parser would
+    stop at the end of a first object and accept any text behind it.
     """
-    return F.from_json(value.cast("string"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(F.concat(F.lit('{"envelope":'), value.cast("string"), F.lit("}")), _PARSE_SCHEMA,
+                       {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def long_or_null(text: Column) -> Column:
@@ -108,21 +112,23 @@ def decoded_columns(value: Column) -> list[Column]:
 def header_fields(e: Column) -> list[Column]:
     """The seven decoded header columns from a parsed envelope struct (:func:`parse_envelope`).
 
-    Every column is NULL when the text is not a whole JSON object.
+    Every column is NULL when the text is not a whole JSON object. A
+    ``source`` that is no object leaves only table and lsn NULL.
     """
     whole = e[CORRUPT].isNull()
 
-    def field(c: Column) -> Column:
-        return F.when(whole, c)
+    def field(name: str) -> Column:
+        return F.when(whole, e["envelope"][name])
 
-    ts = long_or_null(field(e["ts_ms"]))
+    ts = long_or_null(field("ts_ms"))
+    source = F.from_json(field("source"), _SOURCE)
     return [
-        field(e["op"]).alias("op"),
+        field("op").alias("op"),
         ts.alias("ts_ms"),
-        field(e["source"]["table"]).alias("table"),
-        long_or_null(field(e["source"]["lsn"])).alias("lsn"),
-        field(e["before"]).alias("before_json"),
-        field(e["after"]).alias("after_json"),
+        source["table"].alias("table"),
+        long_or_null(source["lsn"]).alias("lsn"),
+        field("before").alias("before_json"),
+        field("after").alias("after_json"),
         utc_date_of_millis(ts).alias("ingest_date"),
     ]
 

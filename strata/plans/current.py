@@ -243,7 +243,9 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     order_rows = orders.select(
         F.col("id").alias("order_id"), F.col("customer_id").alias("cust"),
         order_ms.alias("__t"), F.lit(1).alias("__kind"), F.lit(None).cast(ver_type).alias("__ver"))
-    version_rows = hist.select(
+    # A version that ended in the millisecond of its start was never valid and would hide the one that was.
+    lasting = F.col("effective_to").isNull() | (F.col("effective_from") < F.col("effective_to"))
+    version_rows = hist.filter(lasting).select(
         F.lit(None).cast("bigint").alias("order_id"), F.col("id").alias("cust"),
         F.unix_millis(F.col("effective_from")).alias("__t"), F.lit(0).alias("__kind"),
         F.struct("city", "tier", F.unix_millis(F.col("effective_to")).alias("to_ms")).alias("__ver"))

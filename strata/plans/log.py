@@ -59,9 +59,10 @@ def canonical_json(text: Column) -> Column:
     """A comparable form of a JSON object's text: its fields sorted by name.
 
     Two images with the same fields and values compare equal whatever their
-    field order.
+    field order; a number and its quoted form differ. Text that does not
+    parse stands for itself.
     """
-    return F.array_sort(F.map_entries(F.from_json(text, "map<string,string>")))
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
 
 
 def raw_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,7 @@ def raw_log_compact(spark: SparkSession, folder: str, store_root: str | None = N
     store = TableStore(spark, store_root or run_folder(spark, "compact"))
     log = inp.log()
     # As batches land: files split by source and arrival, not by partition.
-    write_raw_log(store, log.repartition(16), version=0)
+    write_raw_log(store, log, version=0, rebalance=False)
     compact_raw_log(store)
     return read_raw_log(store)
 

@@ -10,7 +10,6 @@ trust its ``_spark_metadata`` log and would not see batch-appended files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.functions.envelope import RAW_LOG_COLUMNS, RAW_LOG_SCHEMA
 from strata.sources.store import TableStore
@@ -19,10 +18,13 @@ PARTITION_COLUMNS = ["table", "ingest_date"]
 RAW_LOG_TABLE = "raw_log"
 
 
-def write_raw_log(store: TableStore, log: DataFrame, version: int | None = None) -> int:
-    """Publish the decoded log as a new version partitioned by table and day."""
+def write_raw_log(store: TableStore, log: DataFrame, version: int | None = None, rebalance: bool = True) -> int:
+    """Publish the decoded log as a new version partitioned by table and day.
+
+    Without ``rebalance`` every task writes its own files, without a shuffle.
+    """
     return store.write(RAW_LOG_TABLE, log.select(*RAW_LOG_COLUMNS), version=version,
-                       partition_by=PARTITION_COLUMNS)
+                       partition_by=PARTITION_COLUMNS, rebalance=rebalance)
 
 
 def read_raw_log(store: TableStore) -> DataFrame:
@@ -40,14 +42,11 @@ def read_streamed_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_LOG_COLUMNS)
 
 
-def compact_raw_log(store: TableStore, files_per_partition: int = 1) -> int:
+def compact_raw_log(store: TableStore) -> int:
     """Rewrite the newest raw log into fewer, larger files per partition.
 
     The rows are unchanged; the rewrite is a new version, so readers see the
-    old files until the new version is complete. Each ``(table, day)`` is
-    hash-spread over ``files_per_partition`` files.
+    old files until the new version is complete. A small ``(table, day)``
+    becomes one file; a large one is split over tasks by its size.
     """
-    log = read_raw_log(store)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in RAW_LOG_COLUMNS]), F.lit(files_per_partition))
-    out = log.repartition(*[F.col(c) for c in PARTITION_COLUMNS], spread)
-    return store.write(RAW_LOG_TABLE, out, partition_by=PARTITION_COLUMNS, rebalance=False)
+    return write_raw_log(store, read_raw_log(store))

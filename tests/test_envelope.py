@@ -17,14 +17,24 @@ def envelope(op, ts, lsn, table="customers", after=None, before=None):
                        "op": op, "ts_ms": ts})
 
 
-def test_create_update_delete_use_the_right_image(spark):
-    lines = [envelope("c", 1000, 1, after={"id": 1, "city": "Chennai"}),
-             envelope("u", 2000, 2, after={"id": 1, "city": "Pune"}, before={"id": 1, "city": "Chennai"}),
-             envelope("d", 3000, 3, before={"id": 1, "city": "Pune"})]
+def test_only_a_delete_reads_the_image_before(spark):
+    # Each record has both images, so that a wrong choice shows.
+    old, new = {"id": 64, "tier": "silver"}, {"id": 64, "tier": "gold"}
+    lines = [envelope(op, 500, n, after=new, before=old) for n, op in enumerate("rcud")]
     log = decode_records(spark.createDataFrame([(v,) for v in lines], "value string"))
-    rows = typed_changes(log, CUSTOMERS).orderBy("ts_ms").collect()
-    assert [(r.op, r.ts_ms, r.lsn, r.id, r.city) for r in rows] == [
-        ("c", 1000, 1, 1, "Chennai"), ("u", 2000, 2, 1, "Pune"), ("d", 3000, 3, 1, "Pune")]
+    rows = typed_changes(log, CUSTOMERS).orderBy("lsn").collect()
+    assert [(r.op, r.id, r.tier) for r in rows] == [("r", 64, "gold"), ("c", 64, "gold"), ("u", 64, "gold"), ("d", 64, "silver")]
+
+
+def test_only_a_single_whole_object_is_an_envelope(spark):
+    # Made-up records: a source that is text, then values that are no object or more than one.
+    whole = envelope("u", 9, 3, after={"id": 1})
+    odd = json.dumps({"op": "u", "ts_ms": 9, "source": "shop", "after": {"id": 2}})
+    lines = [whole, f" {whole}\n", odd, whole + '{"op":', whole + whole, f"[{whole}]", '"text"', "7", "null", None]
+    rows = decode_records(spark.createDataFrame([(n, v) for n, v in enumerate(lines)], "offset int, value string")).collect()
+    found = [(r.op, r.ts_ms, r.table, r.lsn, r.after_json) for r in sorted(rows, key=lambda r: r.offset)]
+    assert found[:3] == [("u", 9, "customers", 3, '{"id":1}')] * 2 + [("u", 9, None, None, '{"id":2}')]
+    assert found[3:] == [(None,) * 5] * 7
 
 
 def test_malformed_and_quoted_values(spark):
