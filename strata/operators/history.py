@@ -24,7 +24,6 @@ from strata.functions.envelope import millis_to_timestamp
 from strata.operators.routing import CHANGE_COLUMNS
 from strata.operators.sequence import (
     CHANGE_ORDER,
-    HOT_KEY_ROWS,
     Order,
     drop_segments,
     previous_values,
@@ -54,12 +53,12 @@ def _collapse(segmented: DataFrame, keys: list[str], order: Order, tracked: list
 
 
 def collapse_noops(valid: DataFrame, spec: TableSpec, tracked=None,
-                   hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                   ranges: int | None = None) -> DataFrame:
     """Valid changes without no-op updates (every real change and every delete kept)."""
     keys = list(spec.key_columns)
     tracked = list(tracked if tracked is not None else spec.tracked_columns)
     order = _order(spec)
-    seg = with_segments(valid.filter(_not_null(keys)), keys, order, hot_key_rows)
+    seg = with_segments(valid.filter(_not_null(keys)), keys, order, ranges)
     return drop_segments(_collapse(seg, keys, order, tracked))
 
 
@@ -71,16 +70,16 @@ def _not_null(keys):
 
 
 def scd2_history(valid: DataFrame, spec: TableSpec, tracked=None,
-                 hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Versions of every key: payload, ``effective_from``, ``effective_to``, ``is_current``.
 
     Both scans (previous change, then next remaining change) run over the
-    same ``(key, segment)`` partitioning, so the changes are shuffled once.
+    same ``(key, segment)`` partitioning, so they share one shuffle.
     """
     keys = list(spec.key_columns)
     tracked = list(tracked if tracked is not None else spec.tracked_columns)
     order = _order(spec)
-    seg = with_segments(valid.filter(_not_null(keys)), keys, order, hot_key_rows)
+    seg = with_segments(valid.filter(_not_null(keys)), keys, order, ranges)
     kept = _collapse(seg, keys, order, tracked)
     nxt = previous_values(kept, keys, order, [order.time], out="__next", reverse=True)
     start = F.col(order.time)
@@ -107,7 +106,7 @@ def versions_as_of(history: DataFrame, as_of: F.Column) -> DataFrame:
 
 def merge_history(stored_changes: DataFrame, history: DataFrame, batch: DataFrame,
                   spec: TableSpec, tracked=None,
-                  hot_key_rows: int | None = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+                  ranges: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of valid changes into a history; returns (history, stored changes).
 
     Only keys the batch touches are recomputed, from all of their valid
@@ -123,10 +122,10 @@ def merge_history(stored_changes: DataFrame, history: DataFrame, batch: DataFram
     new = batch.select(*cols).filter(_not_null(keys))
     touched = new.select(*keys).distinct()
     old_touched = stored_changes.select(*cols).join(touched, keys, "left_semi")
-    # The touched keys' changes feed both the hot-key check and the scans:
-    # checkpointed once so the semi join against all stored changes runs once.
+    # Sampled for ranges before they are shuffled: checkpointed so that the
+    # semi join against all stored changes runs once.
     touched_changes = old_touched.unionByName(new).checkpoint(eager=True)
-    recomputed = scd2_history(touched_changes, spec, tracked, hot_key_rows)
+    recomputed = scd2_history(touched_changes, spec, tracked, ranges)
     kept = history.join(touched, keys, "left_anti")
     merged = kept.unionByName(recomputed.select(*history.columns))
     key_order = [*keys, *spec.order_columns]
@@ -135,7 +134,7 @@ def merge_history(stored_changes: DataFrame, history: DataFrame, batch: DataFram
 
 
 def version_transitions(history: DataFrame, spec: TableSpec, column: str,
-                        hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                        ranges: int | None = None) -> DataFrame:
     """Consecutive versions of a key (touching intervals) whose ``column`` differs.
 
     Returns the key, ``from_value``, ``to_value`` and ``at`` (the later
@@ -147,7 +146,7 @@ def version_transitions(history: DataFrame, spec: TableSpec, column: str,
     h = (history.withColumn("__from_ms", F.unix_millis(F.col("effective_from")))
          .withColumn("__to_ms", F.coalesce(F.unix_millis(F.col("effective_to")), F.lit(2 ** 63 - 1))))
     order = Order(("__from_ms", "__to_ms"), "__from_ms")
-    seg = with_segments(h, keys, order, hot_key_rows)
+    seg = with_segments(h, keys, order, ranges)
     prev = previous_values(seg, keys, order, [column, "effective_to"], out="__prev")
     touching = F.col("__prev")["effective_to"] == F.col("effective_from")
     differs = ~F.col("__prev")[column].eqNullSafe(F.col(column))

@@ -7,18 +7,17 @@ version at or before an instant (as-of lookup). The direct form is a window
 ``PARTITION BY key ORDER BY ...``, which sends every row of a key to one
 task. One key may hold a large share of a table (a bot repricing one product
 all day, a guest account owning a tenth of the orders), so these scans are
-computed in two levels:
+computed in two levels, alike for every size of data and key:
 
-1. Keys with more than ``hot_key_rows`` rows are found with a grouped count
-   (partially aggregated before its shuffle). Their rows are cut into
-   segments of consecutive time, about ``hot_key_rows`` rows each; every
-   other key is a single segment. At most ``rows / hot_key_rows`` keys can
-   be hot, which bounds the broadcast of that list.
+1. Rows are range-partitioned by key and order. Ranges hold about equal
+   numbers of rows, so a hot key spans several of them, however its changes
+   are spread over time. The range is the row's segment.
 2. The scan runs as a window over ``(key, segment)``, so no task holds more
-   than about one segment of a hot key.
-3. Each segment's summary (its last value, or its maximum) is carried across
-   the segments of the same hot key by a second, small window over one row
-   per segment, and joined back to the first rows of each segment.
+   than about one range of rows.
+3. For keys that span ranges, each segment's summary (its last value, or its
+   maximum) is carried to the later segments by a small window over one row
+   per segment. With n ranges there are fewer than n such keys and 2 n such
+   segments, which bounds the broadcasts of both.
 
 The result is exactly that of the single window, for any data.
 """
@@ -30,21 +29,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of one key above which the key is split into time segments.
-HOT_KEY_ROWS = 1_000_000
-
 _SEG = "__seg"
-_HOT_N = "__hot_n"
-_T0 = "__t0"
-_T1 = "__t1"
+_SPLIT = "__split"  # whether the key spans several segments
 
 
 @dataclass(frozen=True)
 class Order:
     """A sort order: columns ascending with NULLs first (oldest first).
 
-    ``time`` is the leading order column as a number, used to cut hot keys
-    into segments of consecutive time.
+    ``time`` is the leading order column.
     """
 
     columns: tuple[str, ...]
@@ -59,37 +52,26 @@ class Order:
 CHANGE_ORDER = Order(("ts_ms", "lsn"), "ts_ms")
 
 
-def with_segments(df: DataFrame, keys: list[str], order: Order,
-                  hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Add the segment column used by the scans below (0 for every row of a cold key).
+def with_segments(df: DataFrame, keys: list[str], order: Order, ranges: int | None = None) -> DataFrame:
+    """Add the segment columns used by the scans below. Keys must not be NULL.
 
-    Finding the hot keys is one grouped pass over the key and time columns;
-    pass a stored or checkpointed frame so that it does not recompute the
-    frame's own upstream. When no key is hot the scans run as plain windows.
-    Rows of a hot key with a NULL time go to segment 0, which sorts first,
-    as NULL times do in change order.
+    ``ranges`` defaults to the session's number of shuffle partitions. The
+    rows are stored in the session's checkpoint folder, so that all readers
+    see the same segments. Finding the ranges samples ``df`` before it is
+    shuffled; pass a stored frame if it is costly to compute.
     """
-    plain = df.withColumn(_SEG, F.lit(0).cast("long"))
-    if not hot_key_rows:
-        return plain
-    t = F.col(order.time).cast("double")
-    hot = (df.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias(_HOT_N), F.min(t).alias(_T0), F.max(t).alias(_T1))
-           .filter(F.col(_HOT_N) > F.lit(hot_key_rows)))
-    if hot.isEmpty():
-        return plain
-    # At most rows / hot_key_rows keys pass the filter, so the broadcast is bounded.
-    j = df.join(F.broadcast(hot), keys, "left")
-    nseg = F.ceil(F.col(_HOT_N) / F.lit(hot_key_rows))
-    span = F.col(_T1) - F.col(_T0) + F.lit(1.0)
-    pos = F.floor((t - F.col(_T0)) * nseg / span)
-    seg = (F.when(F.col(_HOT_N).isNull() | t.isNull(), F.lit(0))
-           .otherwise(F.lit(1) + F.least(nseg - F.lit(1), pos))).cast("long")
-    return j.withColumn(_SEG, seg).drop(_T0, _T1)
+    by = [*(F.col(k).asc() for k in keys), *order.window_order()]
+    placed = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    placed = placed.withColumn(_SEG, F.spark_partition_id()).checkpoint(eager=True)
+    split = (placed.groupBy(*keys).agg(F.min(_SEG).alias("__low"), F.max(_SEG).alias("__high"))
+             .filter(F.col("__low") < F.col("__high"))
+             .select(*keys, F.lit(True).alias(_SPLIT)).checkpoint(eager=True))
+    return (placed.join(F.broadcast(split), keys, "left")
+            .withColumn(_SPLIT, F.coalesce(F.col(_SPLIT), F.lit(False))))
 
 
 def drop_segments(df: DataFrame) -> DataFrame:
-    return df.drop(_SEG, _HOT_N)
+    return df.drop(_SEG, _SPLIT)
 
 
 def _scan(df: DataFrame, keys: list[str], order: Order, value: Column, out: str,
@@ -99,32 +81,26 @@ def _scan(df: DataFrame, keys: list[str], order: Order, value: Column, out: str,
     ``how`` is ``"last"`` (last non-NULL value) or ``"max"``; ``inclusive``
     includes the current row; ``reverse`` scans in descending order.
     """
-    part = [*keys, _SEG]
+    part = [*keys, _SEG, _SPLIT]
     w = Window.partitionBy(*part).orderBy(*order.window_order(reverse))
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    agg = (lambda c: F.last(c, ignorenulls=True)) if how == "last" else F.max
-    v_in, v_tail, v_first = "__v_in", "__v_tail", "__v_first"
-    staged = df.withColumn("__v", value).withColumn(v_in, agg(F.col("__v")).over(frame))
-    if _HOT_N not in df.columns:
-        # No hot key: every key is one segment and the window alone is the answer.
-        return staged.withColumn(out, F.col(v_in)).drop("__v", v_in)
-    staged = (staged.withColumn(v_tail, agg(F.col("__v")).over(whole))
-              .withColumn(v_first, F.row_number().over(w) == 1))
-    # The rows and their segment summaries are read from one stored result.
-    staged = staged.checkpoint(eager=True)
-    # One row per segment of a hot key; carry summaries across segments.
-    tails = staged.filter(F.col(_HOT_N).isNotNull() & F.col(v_first)).select(*part, v_tail)
-    w2 = Window.partitionBy(*keys).orderBy(F.col(_SEG).desc() if reverse else F.col(_SEG).asc())
-    prior = w2.rowsBetween(Window.unboundedPreceding, -1)
-    carried = tails.select(*part, agg(F.col(v_tail)).over(prior).alias("__carry"))
-    # Bounded like the hot-key list: one row per segment of a hot key.
-    joined = staged.join(F.broadcast(carried), part, "left")
+    v = F.col("__v")
+    valued = df.withColumn("__v", value)
     if how == "last":
-        result = F.coalesce(F.col(v_in), F.col("__carry"))
+        def agg(c):
+            return F.last(c, ignorenulls=True)
+        place = F.when(v.isNotNull(), F.struct(*order.columns))
+        tail = F.min_by(v, place) if reverse else F.max_by(v, place)
     else:
-        result = F.greatest(F.col(v_in), F.col("__carry"))
-    return joined.withColumn(out, result).drop("__v", v_in, v_tail, v_first, "__carry")
+        agg, tail = F.max, F.max(v)
+    # One row per segment of a key that spans several; carry summaries across them.
+    tails = valued.filter(F.col(_SPLIT)).groupBy(*part).agg(tail.alias("__tail"))
+    w2 = Window.partitionBy(*keys).orderBy(F.col(_SEG).desc() if reverse else F.col(_SEG).asc())
+    prior = w2.rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.select(*part, agg(F.col("__tail")).over(prior).alias("__carry"))
+    joined = valued.withColumn("__in", agg(v).over(frame)).join(F.broadcast(carried), part, "left")
+    merged = F.coalesce if how == "last" else F.greatest
+    return joined.withColumn(out, merged(F.col("__in"), F.col("__carry"))).drop("__v", "__in", "__carry")
 
 
 def previous_values(df: DataFrame, keys: list[str], order: Order, columns: list[str],

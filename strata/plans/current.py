@@ -232,7 +232,7 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     An as-of lookup without a range join: orders and customer versions are
     put on one timeline per customer, and each order carries forward the
     last version that started at or before it (hot customers are split into
-    time segments, see :mod:`strata.operators.sequence`). The carried
+    segments, see :mod:`strata.operators.sequence`). The carried
     version applies if the order falls before its end.
     """
     inp = Inputs(spark, folder, share_log=True)
@@ -250,7 +250,7 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
         F.unix_millis(F.col("effective_from")).alias("__t"), F.lit(0).alias("__kind"),
         F.struct("city", "tier", F.unix_millis(F.col("effective_to")).alias("to_ms")).alias("__ver"))
     placed = F.col("cust").isNotNull() & F.col("__t").isNotNull()
-    # Stored once: the hot-key check and the scan both read it.
+    # Stored once: finding the ranges and shuffling both read it.
     timeline = keep_result(version_rows.unionByName(order_rows).filter(placed))
     order = Order(("__t", "__kind"), "__t")  # a version starting at the order's instant applies
     seg = with_segments(timeline, ["cust"], order)

@@ -62,10 +62,19 @@ def test_any_batching_equals_the_rebuild(spark, scratch, registry):
         assert sorted(map(repr, current_table(store, CUSTOMERS).collect())) == expected_history
 
 
-def test_history_shuffles_once_without_hot_keys(spark):
+def shuffles(node) -> int:
+    """Shuffles that the rows of a plan pass; broadcast sides are not counted."""
+    if node.nodeName() == "BroadcastExchange":
+        return 0
+    below = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else None
+    children = [below] if below else [node.children().apply(i) for i in range(node.children().size())]
+    return (node.nodeName() == "Exchange") + sum(map(shuffles, children))
+
+
+def test_both_history_scans_share_one_shuffle(spark):
     lines = made_up_log(3)
     log = as_raw_log(decode_records(spark.createDataFrame([(v,) for v in lines], "value string")))
     valid = valid_changes(typed_changes(log, CUSTOMERS), CUSTOMERS).checkpoint()
-    plan = scd2_history(valid, CUSTOMERS)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "EvalPython" not in plan
+    plan = scd2_history(valid, CUSTOMERS)._jdf.queryExecution().executedPlan()
+    assert shuffles(plan) == 1
+    assert "EvalPython" not in plan.toString()

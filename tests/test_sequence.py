@@ -33,7 +33,7 @@ def test_previous_values_match_lag(spark):
     df = skewed_changes(spark)
     w = Window.partitionBy("id").orderBy(F.col("ts_ms").asc_nulls_first(), F.col("lsn").asc_nulls_first())
     expected = df.withColumn("p", F.lag("lsn").over(w)).select("id", "lsn", "p")
-    split = drop_segments(previous_values(with_segments(df, ["id"], CHANGE_ORDER, hot_key_rows=40),
+    split = drop_segments(previous_values(with_segments(df, ["id"], CHANGE_ORDER, ranges=40),
                                           ["id"], CHANGE_ORDER, ["lsn"], out="prev"))
     got = split.select("id", "lsn", F.col("prev.lsn").alias("p"))
     assert Counter(got.collect()) == Counter(expected.collect())
@@ -41,10 +41,20 @@ def test_previous_values_match_lag(spark):
 
 def test_hot_keys_are_split(spark):
     df = skewed_changes(spark)
-    seg = with_segments(df, ["id"], CHANGE_ORDER, hot_key_rows=40)
+    seg = with_segments(df, ["id"], CHANGE_ORDER, ranges=40)
     per_seg = seg.groupBy("id", "__seg").count()
     assert per_seg.filter("id = 1").count() > 10
-    assert per_seg.filter("id = 1 AND __seg > 0").agg(F.max("count")).first()[0] < 200
+    assert per_seg.agg(F.max("count")).first()[0] < 200
+
+
+def test_an_outlier_time_does_not_undo_the_split(spark):
+    """Made-up changes of one key within two seconds, and one a long time later."""
+    df = (spark.range(2000).selectExpr("1 AS id", "id AS ts_ms", "id AS lsn")
+          .union(spark.sql("SELECT 1, 4000000000000, 5000L")))
+    seg = with_segments(df, ["id"], CHANGE_ORDER, ranges=20)
+    assert seg.groupBy("__seg").count().agg(F.max("count")).first()[0] < 400
+    found = previous_values(seg, ["id"], CHANGE_ORDER, ["lsn"], out="prev")
+    assert found.filter("prev.lsn = least(lsn, 2000) - 1").count() == 2000
 
 
 def test_running_max_matches_window(spark):
@@ -52,13 +62,13 @@ def test_running_max_matches_window(spark):
     w = (Window.partitionBy("id").orderBy(F.col("ts_ms").asc_nulls_first(), F.col("lsn").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, -1))
     expected = df.withColumn("m", F.max("lsn").over(w)).select("id", "lsn", "m")
-    got = drop_segments(running_max(with_segments(df, ["id"], CHANGE_ORDER, hot_key_rows=40), ["id"],
+    got = drop_segments(running_max(with_segments(df, ["id"], CHANGE_ORDER, ranges=40), ["id"],
                                     CHANGE_ORDER, F.col("lsn"), "m")).select("id", "lsn", "m")
     assert Counter(got.collect()) == Counter(expected.collect())
 
 
 def test_history_is_the_same_with_and_without_splitting(spark):
     df = skewed_changes(spark)
-    plain = scd2_history(df, CITY, hot_key_rows=None)
-    split = scd2_history(df, CITY, hot_key_rows=40)
+    plain = scd2_history(df, CITY, ranges=1)
+    split = scd2_history(df, CITY, ranges=40)
     assert Counter(plain.collect()) == Counter(split.collect())
