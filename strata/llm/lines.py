@@ -8,6 +8,8 @@ component of similar lines, only the first line stays.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ SHINGLE_CHARS = 8
 MIN_SIMILARITY = 0.8
 #: At the least similarity, lines miss each other in all bands with a chance of 0.9 %.
 BANDS, BAND_ROWS = 9, 4
+#: Lines of a group from which numbered shingles in arrays are compared faster than sets.
+ARRAY_LINES = 32
 
 #: Lines are hashed together up to this many characters, so that the work stays in the processor's cache.
 _CHUNK_CHARS = 60_000
@@ -81,6 +85,8 @@ def _signed(batch: pa.RecordBatch) -> list:
 def _forest(lines: list[dict], min_similarity: float) -> list[tuple[int, int]]:
     """Links that connect the similar lines of a group, without a cycle."""
     left = sorted(((x["line"], shingles(x["text"])) for x in lines), key=lambda x: len(x[1]))
+    if len(left) >= ARRAY_LINES:
+        return _array_forest(left, min_similarity)
     links = []
     while left:
         reached = [left.pop()]
@@ -99,6 +105,35 @@ def _forest(lines: list[dict], min_similarity: float) -> list[tuple[int, int]]:
     return links
 
 
+def _array_forest(lines: list[tuple[int, set[str]]], min_similarity: float) -> list[tuple[int, int]]:
+    """As :func:`_forest`, for many lines with their shingles, in order of the number of shingles."""
+    number: defaultdict[str, int] = defaultdict()
+    number.default_factory = number.__len__
+    sizes = np.array([len(own) for _, own in lines])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    flat = np.fromiter((number[s] for _, own in lines for s in own), np.int64, ends[-1])
+    mark = np.zeros(len(number), np.int32)
+    left = np.ones(len(lines), bool)
+    links = []
+    for first in range(len(lines)):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached:
+            at = reached.pop()
+            n = sizes[at]
+            low, high = np.searchsorted(sizes, [int(min_similarity * n), int(n / min_similarity) + 2])
+            own = flat[starts[at]:ends[at]]
+            mark[own] = 1
+            common = np.add.reduceat(mark[flat[starts[low]:ends[high - 1]]], starts[low:high] - starts[low])
+            mark[own] = 0
+            found = low + np.flatnonzero(left[low:high] & (common >= min_similarity * (sizes[low:high] + n - common)))
+            left[found] = False
+            reached += found.tolist()
+            links += [(lines[at][0], lines[i][0]) for i in found]
+    return links
+
+
 def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Components of similar lines, as ``node`` and ``root``.
 
@@ -109,10 +144,14 @@ def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     signed = stored(signed.dropDuplicates(["line"]), "signatures")
     members = signed.select(F.posexplode("keys").alias("band", "value"), F.col("line").alias("item")).select(
         F.struct("band", "value").alias("key"), "item")
-    met = stored(cells(members), "cells")
-    texts = lines.join(met.select(F.col("item").alias("line")).distinct(), "line", "left_semi")
+    # Similar lines meet in most bands; each set of lines is compared once. Sets are of bounded size.
+    sets = (cells(members).groupBy("key", "low", "high").agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .select("items").distinct())
+    sets = stored(sets.withColumn("set", F.monotonically_increasing_id()), "sets")
+    met = sets.select("set", F.explode("items").alias("line"))
+    texts = lines.join(met.select("line").distinct(), "line", "left_semi")
     texts = stored(texts.groupBy("line").agg(F.min("text").alias("text")), "texts")
-    groups = (met.withColumnRenamed("item", "line").join(texts, "line").groupBy("key", "low", "high")
+    groups = (met.join(texts, "line").groupBy("set")
               .agg(F.collect_list(F.struct("line", "text")).alias("items")).select("items"))
 
     def link(batch: pa.RecordBatch) -> list:

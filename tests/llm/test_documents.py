@@ -163,6 +163,25 @@ def test_similar_lines_match_all_pairs(spark):
     assert Counter(r.line for r in found) == Counter(r[2] for r in data)
 
 
+def test_large_groups_of_lines_are_linked_like_small_ones(monkeypatch):
+    rng = random.Random(9)
+    stems = [sentence(rng, 12) for _ in range(12)]
+    group = [{"line": i, "text": " ".join(w for w in rng.choice(stems).split() if rng.random() > 0.06) or "x"} for i in range(150)]
+
+    def components():
+        root = {x["line"]: x["line"] for x in group}
+        for a, b in lines._forest(group, 0.8):
+            old, new = root[a], root[b]
+            assert old != new  # no cycle
+            root = {k: new if r == old else r for k, r in root.items()}
+        return Counter(frozenset(k for k, r in root.items() if r == own) for own in root.values())
+
+    in_arrays = components()
+    monkeypatch.setattr(lines, "ARRAY_LINES", 1000)
+    assert components() == in_arrays
+    assert 12 <= len(in_arrays) < 150
+
+
 def test_scores(docs, rows):
     held = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
     found = scoring.score_documents(docs, held).collect()
