@@ -5,9 +5,12 @@ seen there ``n`` times has the probability ``n / (t + d)``, where ``t``
 counts all bytes seen and ``d`` the different ones; ``d / (t + d)`` is left
 for an escape to the context without its first byte, in which the bytes seen
 before are excluded. Below the empty context all remaining bytes are equally
-likely. All training texts are counted. A context is kept if it makes up at
-least one part in ``KEPT_PARTS`` of the training bytes, which bounds the
-model's size for a corpus of any size.
+likely. All contexts of all training texts count, however rare.
+
+The probability of a byte depends only on the five bytes before it, so it is
+worked out once for each different sequence of six bytes, in a table that
+grows with the corpus. Tasks hold the most used sequences in memory and join
+the others.
 
 Texts end with a byte that no UTF-8 text holds, which the model predicts as
 well. A-Z count as lower case.
@@ -21,21 +24,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import StructType
 
 from strata.llm.tables import map_batches, stored
 
 ORDER = 5
-KEPT_PARTS = 2**16
+#: So many of the most used byte sequences are known to all tasks; the others are joined.
+COMMON_GRAMS = 2**20
 #: A word is known to all tasks if it makes up one part in this of the training tokens, so there are no more than that.
 COMMON_PARTS = 2**17
 END = 255
 #: Stands for the end of a text among its words.
 END_WORD = b""
 
-_LANE = 1000
 _BUFFER = 1_500_000
 
 
@@ -65,104 +68,113 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """Counts of all byte sequences of ``ORDER + 1`` in the binary column ``utf8``, as ``gram`` and ``n``."""
+    """All byte sequences of ``ORDER + 1`` in the binary column ``utf8``.
+
+    Returns ``gram``, ``n`` (how often texts that are not ``held_out`` hold it) and ``uses`` (how often all texts do).
+    """
+    held = 8 * (ORDER + 1)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data in _buffers(batch.column(0).to_pylist()):
-                grams, n = np.unique(_grams(data), return_counts=True)
+            texts, flags = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), np.uint64)
+            for at, end, data in _buffers(texts):
+                sizes = np.diff(np.flatnonzero(data == END), prepend=-1)
+                grams, n = np.unique(_grams(data) | np.repeat(flags[at:end] << np.uint64(held), sizes), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"])
 
-    return texts.select("utf8").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _predict(counts: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Probabilities from the counts of a context, and from ``left`` for bytes without a count."""
-    total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-    escape = np.where((left > 0).any(axis=1, keepdims=True), kinds, 0)
-    return np.where(counts > 0, counts, np.where(total > 0, escape, 1) * left) / np.maximum(total + escape, 1)
-
-
-class ByteModel:
-    """The trie as an automaton: for each state and next byte the log10 probability and the next state."""
-
-    def __init__(self, orders: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        """``orders[k]``: context (``k`` bytes as a number), next byte and count of all that was seen."""
-        names: list[dict[int, int]] = []
-        scores: list[np.ndarray] = []
-        shorter: list[np.ndarray] = []
-        # of the contexts one byte shorter: counts, and where an escape from them leads
-        parent_seen, parent_left, first = np.zeros((1, 256)), np.full((1, 256), 1 / 256), 0
-        for k, (context, byte, n) in enumerate(orders):
-            own, row = np.unique(context, return_inverse=True)
-            seen = np.zeros((len(own), 256))
-            seen[row, byte] = n
-            if k:
-                at = np.array([names[-1][c] for c in (own & (256 ** (k - 1) - 1)).tolist()], np.int64)
-                shorter.append(at)
-                at = at - first
-            else:
-                at = np.zeros(len(own), np.int64)
-            rest = np.where(seen > 0, 0, parent_seen[at])
-            left = _predict(rest, np.where(parent_seen[at] > 0, 0, parent_left[at]))
-            if not k:
-                left = np.where(seen > 0, 0, 1 / np.maximum(1, 256 - (seen > 0).sum(axis=1, keepdims=True)))
-            with np.errstate(divide="ignore"):
-                scores.append(np.log10(_predict(seen, left)).astype(np.float32))
-            first = sum(map(len, names))
-            names.append(dict(zip(own.tolist(), range(first, first + len(own)))))
-            parent_seen, parent_left = seen, left
-        self.scores = np.concatenate(scores)
-        if not len(self.scores):
-            names, self.scores = [{0: 0}], np.full((1, 256), -np.log10(256), np.float32)
-        self.moves = np.zeros((len(self.scores), 256), np.int32)
-        for k, own in enumerate(names):
-            if k and own:  # as the longest shorter context, unless a longer match follows
-                self.moves[list(own.values())] = self.moves[shorter[k - 1]]
-            for c, state in (names[k + 1] if k + 1 < len(names) else {}).items():
-                self.moves[own[c >> 8], c & 255] = state
-        # a text starts as after any number of end bytes
-        self.start = next(own[256**k - 1] for k, own in reversed(list(enumerate(names))) if 256**k - 1 in own)
-        self.moves[:, END] = self.start
-
-    def score(self, texts: list[bytes | None]) -> np.ndarray:
-        """Log10 probability of each text and its end; a null text is empty."""
-        found = np.zeros(len(texts))
-        scores, moves = self.scores.ravel(), (self.moves * 256).ravel()
-        for at, end, data in _buffers(texts):
-            # all lanes go forward together; each first reads the bytes that decide its state
-            lanes = -(-len(data) // _LANE)
-            padded = np.full(lanes * _LANE, END, np.uint8)
-            padded[: len(data)] = data
-            steps = np.ascontiguousarray(padded.reshape(lanes, _LANE).T).astype(np.int32)
-            state = np.zeros(lanes, np.int32)
-            for before in steps[-ORDER:]:
-                state[1:] = moves[state[1:] + before[:-1]]
-            state[0] = self.start * 256
-            logs = np.empty(steps.shape, np.float32)
-            for i, byte in enumerate(steps):
-                here = state + byte
-                logs[i] = scores[here]
-                state = moves[here]
-            ends = np.flatnonzero(data == END)
-            found[at:end] = np.add.reduceat(logs.T.ravel()[: len(data)].astype(np.float64), np.concatenate([[0], ends[:-1] + 1]))
-        return found
-
-
-def fit_bytes(texts: DataFrame, kept_parts: int = KEPT_PARTS) -> ByteModel:
-    """Fit the model to the binary column ``utf8`` of ``texts``.
-
-    The driver gets the counts of at most ``kept_parts`` contexts of each length.
+    return (texts.select("utf8", "held_out").mapInArrow(count, "gram long, n long")
+            .groupBy(F.col("gram").bitwiseAND(F.lit(2**held - 1)).alias("gram"))
+            .agg(F.sum(F.when(F.col("gram") < 2**held, F.col("n")).otherwise(0)).alias("n"), F.sum("n").alias("uses")))
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """Log10 probability of the last byte of each ``gram`` after the bytes before it, as ``gram``, ``uses`` and ``score``.
+
+    ``grams`` has the columns of ``count_grams``. From the empty context up,
+    each context needs only the one without its first byte: ``rest`` is the
+    probability of a byte there once the bytes seen in the context are excluded.
     """
-    grams = stored(count_grams(texts), "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    orders = []
+    shorter = None
     for k in range(ORDER + 1):
-        seen = grams.groupBy(F.col("gram").bitwiseAND(F.lit(256 ** (k + 1) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        seen = seen.select(F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n")
-        kept = seen.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total / kept_parts).select("context")
-        table = seen.join(kept, "context").toArrow()
-        orders.append(tuple(table[c].to_numpy() for c in ("context", "byte", "n")))
-    return ByteModel(orders)
+        seen = grams.groupBy(F.col("gram").bitwiseAND(F.lit(256 ** (k + 1) - 1)).alias("gram")).agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        counted = [F.sum("n").over(context).alias("total"), F.count(F.when(F.col("n") > 0, 1)).over(context).alias("kinds")]
+        if shorter is None:
+            rest = 1 / F.greatest(F.lit(1), 256 - F.col("kinds"))
+            found = seen.select("gram", "n", "uses", *counted)
+        else:
+            # what is left of the shorter context without the bytes seen in this one
+            left = F.col("upper_total") - F.col("excluded") + F.col("upper_kinds") - F.col("kinds")
+            rest = (F.when(left == 0, F.col("upper_rest")).when(F.col("upper_n") > 0, F.col("upper_n") / left)
+                    .otherwise((F.col("upper_kinds") - F.col("kinds")) / left * F.col("upper_rest")))
+            found = (seen.withColumn("upper", F.col("gram").bitwiseAND(F.lit(256**k - 1))).join(shorter, "upper")
+                     .select("gram", "n", "uses", *counted, F.sum(F.when(F.col("n") > 0, F.col("upper_n")).otherwise(0)).over(context).alias("excluded"),
+                             "upper_n", "upper_total", "upper_kinds", "upper_rest"))
+        found = found.select("gram", "n", "uses", "total", "kinds", rest.alias("rest"))
+        shorter = found.select(F.col("gram").alias("upper"), *[F.col(c).alias(f"upper_{c}") for c in ("n", "total", "kinds", "rest")])
+    escape = F.when(F.col("kinds") < 256, F.col("kinds")).otherwise(0)
+    return found.select("gram", "uses", F.log10(
+        F.when(F.col("n") > 0, F.col("n") / (F.col("total") + escape))
+        .when(F.col("total") > 0, escape / (F.col("total") + escape) * F.col("rest")).otherwise(F.col("rest"))).alias("score"))
+
+
+class CommonGrams:
+    """Scores of the most used byte sequences in a hash table without chains: of two in one place the more used one stays."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        """Both from the least to the most used."""
+        self.grams, self.scores, self.table = grams.astype(np.uint64), scores, None
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "table": None}
+
+    def _place(self, grams: np.ndarray) -> np.ndarray:
+        bits = (2 * len(self.grams) + 1).bit_length()
+        return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each of ``grams``, 0 if it is not here, and whether it is here."""
+        if self.table is None:
+            size = 1 << (2 * len(self.grams) + 1).bit_length()
+            self.table = np.full(size, 2**64 - 1, np.uint64), np.zeros(size)
+            place = self._place(self.grams)
+            self.table[0][place], self.table[1][place] = self.grams, self.scores
+        place = self._place(grams)
+        known = self.table[0][place] == grams
+        return np.where(known, self.table[1][place], 0), known
+
+    def score(self, texts: list[bytes | None]) -> tuple[np.ndarray, pa.Array]:
+        """For each text the sum of the scores that are here, and the other sequences as a list of ``gram`` and ``n``."""
+        found, offsets, grams, counts = np.zeros(len(texts)), [0], [], []
+        for at, end, data in _buffers(texts):
+            own = _grams(data)
+            scores, known = self.find(own)
+            ends = np.flatnonzero(data == END) + 1
+            found[at:end] = np.add.reduceat(scores, np.concatenate([[0], ends[:-1]]))
+            others = own[~known]
+            cuts = np.concatenate([[0], np.cumsum(~known)[ends - 1]])
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if a < b:
+                    gram, n = np.unique(others[a:b], return_counts=True)
+                    grams.append(gram)
+                    counts.append(n)
+                offsets.append(offsets[-1] + (len(gram) if a < b else 0))
+        items = [pa.array(np.concatenate([np.zeros(0, np.int64), *[x.astype(np.int64) for x in own]])) for own in (grams, counts)]
+        return found, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(items, ["gram", "n"]))
+
+
+def common_grams(scores: DataFrame, most: int = COMMON_GRAMS) -> CommonGrams:
+    """The up to ``most`` most used rows of ``gram_scores``."""
+    level = F.floor(4 * F.log2("uses"))
+    least, held = None, 0
+    for at, n in sorted(scores.groupBy(level).count().collect(), reverse=True):
+        held += n
+        if held > most:
+            break
+        least = at
+    table = scores.where(level >= least if least is not None else F.lit(False)).toArrow()
+    order = np.argsort(table["uses"].to_numpy(), kind="stable")
+    return CommonGrams(table["gram"].to_numpy()[order], table["score"].to_numpy()[order])
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
@@ -198,7 +210,8 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     space = tokens + 0.5 * (kinds + 1)
     frequent = words.where(F.col("n") >= max(1, tokens / COMMON_PARTS)).toArrow()
     context = docs.sparkSession.sparkContext
-    model, common = context.broadcast(fit_bytes(training)), context.broadcast(
+    grams = stored(gram_scores(stored(count_grams(rows), "grams")), "gram-scores")
+    model, common = context.broadcast(common_grams(grams)), context.broadcast(
         dict(zip(frequent["word"].to_pylist(), np.log10((frequent["n"].to_numpy() + 0.5) / space).tolist())))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,23 +225,24 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
                 sizes.append(len(own))
                 base.append(sum(x for x in logs if x is not None))
                 rare.append([w for w, x in zip(own, logs) if x is None])
+            scores, others = model.value.score(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(range(row, row + len(batch)), pa.int64()),
                  pa.array(sizes, pa.int64()), pa.array(base, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
-                 pa.array(model.value.score(texts))],
-                names=["doc_id", "held_out", "row", "n_tokens", "base", "rare", "score"])
+                 pa.array(scores), others],
+                names=["doc_id", "held_out", "row", "n_tokens", "base", "rare", "score", "others"])
             row += len(batch)
 
-    schema = rows.select("doc_id", "held_out").schema
-    for name, kind in {"row": "long", "n_tokens": "long", "base": "double"}.items():
-        schema = schema.add(name, kind)
-    schema = schema.add("rare", ArrayType(BinaryType())).add("score", "double")
+    schema = StructType([*rows.select("doc_id", "held_out").schema, *StructType.fromDDL(
+        "row long, n_tokens long, base double, rare array<binary>, score double, others array<struct<gram: long, n: long>>")])
     scored = stored(rows.mapInArrow(score, schema), "scored")
     tail = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row")
             .agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / space)).alias("tail"), F.count("n").alias("known"),
                  F.count("*").alias("rare")))
+    others = (scored.select("row", F.inline("others")).join(grams.select("gram", F.col("score").alias("each")), "gram").groupBy("row")
+              .agg(F.sum(F.col("n") * F.col("each")).alias("others")))
     rest = F.coalesce(tail.rare, F.lit(0))
-    return scored.drop("rare").join(tail, "row", "left").select(
+    return scored.drop("rare", "others").join(tail, "row", "left").join(others, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - rest + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("tail", F.lit(0.0))).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("others", F.lit(0.0))).alias("score"))

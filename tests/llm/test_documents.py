@@ -200,17 +200,53 @@ def test_scores(docs, rows):
     assert sum(r.score for r in own) > 0.5 * sum(-math.log10(256) * sizes[r.doc_id] for r in own)
 
 
-def test_byte_model_is_a_distribution_and_reads_texts_in_lanes(docs):
-    texts = docs.select(F.col("text").cast("binary").alias("utf8"))
-    model = scoring.fit_bytes(texts)
-    assert (10.0 ** model.scores.astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-5)
-    some = [bytes(r[0]) if r[0] is not None else None for r in texts.collect()]
-    together = model.score(some)
-    for text, score in zip(some, together):
-        state, total = model.start, 0.0
-        for b in (text or b"").lower() + b"\xff":
-            total, state = total + float(model.scores[state, b]), model.moves[state, b]
-        assert score == pytest.approx(total, rel=1e-4)
+def plain_byte_scores(training, texts, order=5):
+    """Log10 probability of each text by a byte model that keeps every context."""
+    counts = {}
+
+    def steps(text):
+        data = b"\xff" * order + (text or "").encode().lower() + b"\xff"
+        return [(data[i - order:i], data[i]) for i in range(order, len(data))]
+
+    for text in training:
+        for before, byte in steps(text):
+            for k in range(order + 1):
+                counts.setdefault(before[order - k:], Counter())[byte] += 1
+
+    def chance(before, byte):
+        left, excluded = 1.0, set()
+        for k in range(order + 1):
+            seen = {b: n for b, n in counts.get(before[k:], {}).items() if b not in excluded}
+            total = sum(seen.values()) + len(seen)
+            if byte in seen:
+                return left * seen[byte] / total
+            left *= len(seen) / total if seen else 1
+            excluded |= set(seen)
+        return left / (256 - len(excluded))
+
+    return [sum(math.log10(chance(*x)) for x in steps(t)) for t in texts]
+
+
+@pytest.mark.parametrize("common", [0, 500, 2**20])
+def test_byte_scores_count_every_context(spark, monkeypatch, common):
+    rng = random.Random(8)
+    data = [(i, sentence(rng, 300) + f" Once{i}é", "a", 0) for i in range(40)] + [(40, None, "a", 0), (41, "", "a", 0), (46, "zq€ \n" * 9, "a", 0)]
+    monkeypatch.setattr(scoring.common_grams, "__defaults__", (common,))
+    monkeypatch.setattr(scoring, "_BUFFER", 5000)
+    found = {r.doc_id: r.score for r in scoring.score_documents(spark.createDataFrame(data, SCHEMA), F.col("doc_id") % 5 == 1).collect()}
+    expected = plain_byte_scores([t for i, t, *_ in data if i % 5 != 1], [t for _, t, *_ in data])
+    assert found == pytest.approx(dict(zip([i for i, *_ in data], expected)), rel=1e-9)
+
+
+def test_byte_model_is_a_distribution(spark, docs):
+    texts = docs.select(F.col("text").cast("binary").alias("utf8"), F.lit(False).alias("held_out"))
+    grams = scoring.count_grams(texts)
+    contexts = grams.select(F.shiftright("gram", 8).alias("context")).distinct().orderBy("context").limit(300).union(spark.createDataFrame([(0x0102030405,)], "context long"))
+    bytes_ = spark.range(256).withColumnRenamed("id", "byte")
+    every = contexts.crossJoin(bytes_).select((F.shiftleft("context", 8) + F.col("byte")).alias("gram"), F.lit(0).alias("n"), F.lit(1).alias("uses"))
+    scores = scoring.gram_scores(grams.union(every).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+    sums = scores.join(contexts, F.shiftright("gram", 8) == F.col("context")).groupBy("context").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("all"), F.count("*").alias("n"))
+    assert [(r.n, r["all"]) for r in sums.collect()] == [(256, pytest.approx(1, abs=1e-9))] * 301
 
 
 def test_empty_tables(spark):
