@@ -8,6 +8,7 @@ import os
 import random
 import re
 import string
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -179,5 +180,16 @@ def test_licences(spark):
     assert sorted(map(repr, found)) == sorted(map(repr, [
         ("lib/LICENSE", "MIT", "notice"), ("lib/a/b/code.py", "MIT", "directory"), ("lib/a/b/code.py", "MIT", "directory"),
         ("lib/gpl/COPYING.txt", "GPL-3.0", "notice"), ("lib/gpl/deep/er.c", "GPL-3.0", "directory"), ("lib/gpl/own.c", "Apache-2.0", "notice"),
-        ("other/x.py", None, None), ("top.py", None, None), (None, None, None), ("LICENSES/x", None, None)]))
+        ("other/x.py", None, None), ("top.py", None, None), (None, "CC-BY-NC-4.0", "notice"), ("LICENSES/x", None, None)]))
     assert licenses.file_licenses(df.limit(0)).count() == 0
+
+
+def test_whole_licence_texts_and_headers(spark):
+    texts = dict(licenses.full_texts()[:-len(licenses.HEADERS)])
+    assert {"CC-BY-4.0", "CC-BY-NC-4.0", "GPL-2.0", "LGPL-2.1", "BSD-2-Clause"} < set(texts)
+    files = [(f"{k}/LICENSE", "Copyright (c) 2020 Some Author\n\n" + t, k) for k, t in texts.items()]
+    files += [(f"{k}/x/code.c", "int x;", k) for k in texts]
+    files += [(f"src/{k}.py", "#!/bin/x\n# Copyright 2021 Some Author\n#\n# " + "\n# ".join(textwrap.wrap(t, 70)) + "\n\nimport os\n", k) for k, t in licenses.HEADERS.items()]
+    files += [("src/mit.c", "/*\n" + texts["MIT"] + "*/\nint x;", "MIT"), ("prose/LICENSE", "You need a licence to drive the car on the road. " * 30, None)]
+    found = licenses.file_licenses(spark.createDataFrame(files, "path string, text string, expected string"))
+    assert {r.path: r.license for r in found.collect()} == {p: k for p, _, k in files}
