@@ -193,3 +193,9 @@ def test_whole_licence_texts_and_headers(spark):
     files += [("src/mit.c", "/*\n" + texts["MIT"] + "*/\nint x;", "MIT"), ("prose/LICENSE", "You need a licence to drive the car on the road. " * 30, None)]
     found = licenses.file_licenses(spark.createDataFrame(files, "path string, text string, expected string"))
     assert {r.path: r.license for r in found.collect()} == {p: k for p, _, k in files}
+
+
+def test_files_with_an_equal_path_keep_their_own_licence(spark):
+    files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/LICENSE", "Licensed under CC BY-NC 4.0."), (3, None, "Licensed under CC BY-NC 4.0."), (4, "a/LICENSE", "none")]
+    found = licenses.file_licenses(spark.createDataFrame(files, "id long, path string, text string"), key="id").collect()
+    assert {r.id: (r.license, r.origin) for r in found} == {1: ("MIT", "notice"), 2: ("CC-BY-NC-4.0", "notice"), 3: ("CC-BY-NC-4.0", "notice"), 4: ("CC-BY-NC-4.0", "directory")}
