@@ -21,9 +21,8 @@ from strata.llm.tables import map_batches, stored
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-#: Documents and share of a host's documents above which a line is boilerplate.
+#: Documents of a host above which a line is boilerplate.
 MIN_DOCUMENTS = 20
-MAX_SHARE = 0.1
 #: Share of its words that a document must keep when boilerplate is gone.
 MIN_LEFT = 0.3
 
@@ -39,13 +38,11 @@ def line_hash(line: bytes) -> int | None:
     return h - 2**64 if h >= 2**63 else h
 
 
-def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", min_documents: int = MIN_DOCUMENTS,
-                max_share: float = MAX_SHARE) -> DataFrame:
-    """Hashes of the boilerplate lines of each host, as ``host`` and array ``lines``.
+def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Hashes of the boilerplate lines that each text holds, as ``host``, ``doc`` (the text's hash) and array ``lines``.
 
-    A line is listed if over ``min_documents`` different documents of the
-    host and over ``max_share`` of them hold it. A host's list therefore
-    has at most 1 / ``max_share`` times the lines of its average document.
+    A line is boilerplate if over ``min_documents`` different documents of
+    the host hold it. Texts without such a line are left out.
     """
     rows = docs.select(F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("doc"),
                        F.col(text).cast("binary").alias("utf8")).where("utf8 is not null")
@@ -55,12 +52,11 @@ def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", min_d
                 [list({line_hash(x) for x in t.split(b"\n")} - {None}) for t in batch.column(2).to_pylist()]]
 
     lines = stored(map_batches(rows, "host string, doc long, lines array<long>", hashes), "lines")
-    sizes = lines.select("host", "doc").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    counts = (lines.select("host", "doc", F.explode("lines").alias("line")).distinct()
-              .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_documents))
-    common = (counts.join(sizes, counts.host.eqNullSafe(sizes.host)).where(F.col("n") > max_share * F.col("documents"))
-              .select(counts.host, "line"))
-    return stored(common.groupBy("host").agg(F.collect_list("line").alias("lines")), "boilerplate")
+    held = lines.select("host", "doc", F.explode("lines").alias("line")).distinct()
+    common = stored(held.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_documents)
+                    .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")), "common-lines")
+    found = held.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line") == F.col("common_line")))
+    return stored(found.groupBy("host", "doc").agg(F.collect_list("line").alias("lines")), "boilerplate")
 
 
 def measures(text: str | None, common: set[int], min_left: float = MIN_LEFT) -> tuple:
@@ -96,8 +92,9 @@ def _judged(docs: DataFrame, columns: list[str], host: str, text: str, with_text
     """``columns`` of ``docs`` and the figures of each text, and the cleaned text if asked for."""
     common = boilerplate(docs, host, text, **limits).withColumnRenamed("host", "common_host")
     rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)], F.col(text).alias("whole_text"),
-                       F.col(host).cast("string").alias("own_host"))
-    joined = rows.join(common, F.col("own_host").eqNullSafe(F.col("common_host")), "left").drop("own_host", "common_host")
+                       F.col(host).cast("string").alias("own_host"), F.xxhash64(text).alias("own_doc"))
+    joined = (rows.join(common, F.col("own_host").eqNullSafe(F.col("common_host")) & (F.col("own_doc") == F.col("doc")), "left")
+              .drop("own_host", "common_host", "own_doc", "doc"))
     schema = StructType(rows.schema.fields[:len(columns)])
     for name, kind in FIGURES.items():
         schema = schema.add(name, kind)

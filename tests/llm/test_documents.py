@@ -73,6 +73,14 @@ def test_boilerplate_is_removed_and_depleted_documents_go(spark):
     assert kept[300] == data[-1][1]
 
 
+def test_boilerplate_of_a_large_host(spark):
+    rng = random.Random(2)
+    banner = sentence(rng, 60)
+    data = [(i, (f"{banner}\n" if i < 25 else "") + sentence(rng, 55 if i >= 25 else 10), "a") for i in range(400)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string")
+    assert sorted(r.doc_id for r in quality.quality_report(docs).where("kept").collect()) == [*range(25, 400)]
+
+
 def components(items, linked):
     root = {x: x for x in items}
 
