@@ -1,8 +1,10 @@
 """Find secrets in texts: named patterns, and strings that look random.
 
 Long tokens are tested for randomness in the encoding that their characters
-suggest: chi-squared uniformity over the alphabet, runs above and below its
-middle, and serial correlation. Ordinary words fail these tests. As there
+suggest: chi-squared uniformity over the alphabet, the share above its
+middle, runs above and below that, and serial correlation. Of a token with
+hyphens or underscores the longest part is tested, so a prefix does not
+matter, or all parts together if each is short. Ordinary words fail these tests. As there
 are many tokens, the Benjamini-Hochberg procedure sets the level at which a
 token counts as not random, apart for each encoding and length class, since
 longer tokens are judged more sharply. Tokens too short for their alphabet
@@ -35,11 +37,13 @@ UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz
 ENCODINGS = {
     "hex": (DIGITS + "abcdef", (DIGITS, "abcdef")),
     "HEX": (DIGITS + "ABCDEF", (DIGITS, "ABCDEF")),
+    "lower": (LOWER, (LOWER,)),
+    "UPPER": (UPPER, (UPPER,)),
     "base32": (UPPER + "234567", (UPPER, "234567")),
     "base36": (DIGITS + LOWER, (DIGITS, LOWER)),
     "BASE36": (DIGITS + UPPER, (DIGITS, UPPER)),
-    "base64": (UPPER + LOWER + DIGITS + "+/", (UPPER, LOWER, DIGITS)),
-    "base64url": (UPPER + LOWER + DIGITS + "-_", (UPPER, LOWER, DIGITS)),
+    "letters": (UPPER + LOWER, (UPPER, LOWER)),
+    "base64": (UPPER + LOWER + DIGITS + "+/", (UPPER, LOWER)),
 }
 #: Chance that two characters of ordinary words are equal.
 WORD_REPEATS = 0.065
@@ -60,7 +64,10 @@ def _tail(z: float) -> float:
 
 def randomness(token: str) -> tuple[str, float] | None:
     """Encoding of a token and the p-value of the hypothesis that it is random; None if it can't be judged."""
-    body = token.rstrip("=")
+    parts = re.split("[-_]+", token.rstrip("="))
+    body = max(parts, key=len)
+    if len(body) < 16:
+        body = "".join(parts)
     chars = set(body)
     for name, (alphabet, needed) in ENCODINGS.items():
         if chars <= set(alphabet) and all(chars & set(x) for x in needed):
@@ -80,6 +87,7 @@ def randomness(token: str) -> tuple[str, float] | None:
     high = values >= k / 2
     a = int(high.sum())
     b = n - a
+    share = 2 * _tail(abs(a - b) / math.sqrt(n))
     runs = 1.0
     if a and b:
         mean = 2 * a * b / n + 1
@@ -89,8 +97,8 @@ def randomness(token: str) -> tuple[str, float] | None:
     moved = values - values.mean()
     total = float((moved**2).sum())
     serial = 2 * _tail(abs(float((moved[1:] * moved[:-1]).sum()) / total * math.sqrt(n) + 1 / math.sqrt(n))) if total else 0.0
-    least = min(uniform, runs, serial)
-    return name, 1 - (1 - least) ** 3
+    least = min(uniform, share, runs, serial)
+    return name, 1 - (1 - least) ** 4
 
 
 def stratum(encoding: str, token: str) -> str:

@@ -92,6 +92,18 @@ def test_randomness_levels():
     assert credentials.randomness("ordinarywordsonly") is None
 
 
+def test_secrets_with_a_prefix_or_few_character_sets_are_found(spark):
+    """All credentials are made up for the test."""
+    rng = random.Random(12)
+    own = lambda chars, n: "".join(rng.choice(chars) for _ in range(n))
+    keys = ["key-" + own(string.ascii_lowercase + string.digits, 32), "Key_" + own(string.ascii_lowercase + string.digits, 32),
+            "-".join(own("0123456789abcdef", n) for n in (8, 4, 4, 4, 12)), own(string.ascii_letters, 40), own(string.ascii_lowercase, 48)]
+    words = ["GetUserNameFromTheAccountTable", "state-of-the-art-in-the-north-of-the-country", "Donaudampfschifffahrtsgesellschaft"] * 20
+    df = spark.createDataFrame(list(enumerate(f"see {t} there" for t in keys + words)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in credentials.mask_secrets(df).collect()}
+    assert [i for i, t in sorted(masked.items()) if t == "see [secret] there"] == [0, 1, 2, 3, 4]
+
+
 def test_packing_against_the_tokenizer(spark, tokenizers):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
