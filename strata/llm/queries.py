@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import archives, credentials, lines, packing, quality, scoring, search, segmentation, simhash
+from strata.llm import archives, credentials, jaccard, lines, packing, periodic, quality, scoring, search, segmentation, simhash
 from strata.llm.tables import stored
 from strata.sources.store import run_folder
 
@@ -76,3 +76,20 @@ def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two sampled segmentations of every document, with their probabilities."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return segmentation.sampled_segmentations(_read(spark, sf_dir, "documents"), model_file, k=2)
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the group that shares at least 85 % of its word shingles, directly or through others."""
+    return jaccard.similar_documents(_read(spark, sf_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of each text, its longest run, and digests of all runs and of the text without repeats."""
+    found = periodic.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    rows = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("r"), F.sha2(rows, 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    start, length, period = -F.col("r.col2"), F.col("r.length"), -F.col("r.col3")
+    return found.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
