@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
 from itertools import combinations
-from math import ceil, comb, floor
+from math import ceil, comb, floor, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ MIN_SIMILARITY = Fraction(85, 100)
 SAMPLE_ROWS = 2000
 #: Cost of an entry of an inverted list in subsets: lists also bring sets together that are not similar.
 LIST_COST = 3
+#: Parts with so many shingles are preferred as keys.
+PART_SHINGLES = 3
 #: No set of more shingles than this emits subsets.
 MAX_SMALL = 40
 
@@ -87,20 +89,26 @@ def _subsets(size: int, least: Fraction) -> int:
     return sum(comb(size, n) for n in subset_sizes(size, least))
 
 
+def _top(family: int) -> int:
+    """The largest size in a family; it grows by the square root of two."""
+    return isqrt(2**family)
+
+
 @lru_cache(maxsize=None)
 def part_families(size: int, least: Fraction) -> tuple[tuple[int, int, int], ...]:
     """Ways to deal a set into parts: (family, parts, parts that are enough).
 
-    A family is for pairs whose larger set has from ``2**family`` to
-    ``2 * 2**family - 1`` shingles, so a set takes part in its own family and
-    perhaps in the next.
+    A family is for pairs whose larger set has a size in its range, so a set
+    takes part in its own family and perhaps in the next.
     """
     found = []
     largest = floor(size / least)
-    for family in range(size.bit_length() - 1, largest.bit_length()):
-        top = 2 * 2**family - 1
-        differ = [floor((1 - least) * (a + b) / (1 + least)) for a, b in ((size, min(largest, top)), (top, top))]
-        found.append((family, differ[1] + 2 + differ[1] // 8, differ[0] + 1))
+    family = next(f for f in range(2 * size.bit_length() + 1) if _top(f) >= size)
+    while _top(family - 1) < largest if family else True:
+        top = _top(family)
+        differ, most = (floor((1 - least) * (a + b) / (1 + least)) for a, b in ((size, min(largest, top)), (top, top)))
+        found.append((family, most + 2 + 3 * most // 10, differ + 1))
+        family += 1
     return tuple(found)
 
 
@@ -137,17 +145,23 @@ def meeting_keys(shingles: np.ndarray, sizes: np.ndarray, limit: int, least: Fra
         slot = (ends - parts)[text] + (mixed(own, 3) % parts[text].astype(np.uint64)).astype(np.int64)
         content = np.zeros(ends[-1], np.uint64)
         np.add.at(content, slot, mixed(own, 4))
-        used = np.flatnonzero(np.bincount(slot, minlength=len(content)))
-        text = np.searchsorted(ends, used, "right")
-        held = np.bincount(text, minlength=len(sizes))
-        nth = np.arange(len(used)) - (np.cumsum(held) - held)[text]
-        used, text = used[nth < enough[text]], text[nth < enough[text]]
-        place = (used - (ends - parts)[text]).astype(np.uint64) + (family[text].astype(np.uint64) << np.uint64(40))
-        keys.append(mixed(content[used] + place * _MIX, 5))
-        owners.append(text)
-        # two sets with fewer parts in use than that might only agree in parts without shingles
-        few = np.flatnonzero(held < enough)
-        keys.append(mixed(family[few].astype(np.uint64), 6))
+        count = np.bincount(slot, minlength=len(content))
+        short = np.ones(len(sizes), bool)
+        # parts with several shingles are seldom equal by chance; sets with too few of them also use the others
+        for least_held in (PART_SHINGLES, 1):
+            used = np.flatnonzero(count >= least_held)
+            text = np.searchsorted(ends, used, "right")
+            used, text = used[short[text]], text[short[text]]
+            held = np.bincount(text, minlength=len(sizes))
+            nth = np.arange(len(used)) - (np.cumsum(held) - held)[text]
+            used, text = used[nth < enough[text]], text[nth < enough[text]]
+            place = (used - (ends - parts)[text]).astype(np.uint64) + (family[text].astype(np.uint64) << np.uint64(40))
+            keys.append(mixed(content[used] + place * _MIX, 4 + least_held))
+            owners.append(text)
+            short &= held < enough
+        # two such sets might only agree in parts without shingles
+        few = np.flatnonzero(short)
+        keys.append(mixed(family[few].astype(np.uint64), 4))
         owners.append(few)
     owner = np.concatenate(owners)
     return np.concatenate(keys)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
@@ -260,7 +274,7 @@ def _groups(met: DataFrame) -> DataFrame:
     shared = met.groupBy("first").agg(F.count("*").alias("shared")).withColumnRenamed("first", "node")
     shared = shared.join(clusters, "node").groupBy("root").agg(F.sum("shared").alias("shared"))
     whole = sizes.join(shared, "root").select(
-        "root", (F.col("n") * F.ceil(F.col("n") / BLOCK_ITEMS) <= 2 * F.col("shared")).alias("whole"))
+        "root", (F.col("n") * F.ceil(F.col("n") / BLOCK_ITEMS) <= F.col("shared") + 1).alias("whole"))
     clusters = stored(clusters.join(whole, "root"), "clusters")
     by_key = met.join(clusters.where("not whole").select(F.col("node").alias("first")), "first", "left_semi")
     keys = by_key.select("key", "item").union(by_key.select("key", "first").distinct())
