@@ -40,6 +40,8 @@ SAMPLE_ROWS = 2000
 LIST_COST = 3
 #: Parts with so many shingles are preferred as keys.
 PART_SHINGLES = 3
+#: Size of the table by which tasks tell texts to compare from others, in bits.
+FILTER_BITS = 2**25
 #: No set of more shingles than this emits subsets.
 MAX_SMALL = 40
 
@@ -282,11 +284,31 @@ def _groups(met: DataFrame) -> DataFrame:
     return cells(members.union(keys.select(F.struct(F.lit(1).alias("kind"), "key").alias("key"), "item")))
 
 
+def _likely(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``row`` is not in ``chosen``, so that few texts are shuffled to find them.
+
+    Tasks get a table of bits of a fixed size. If very many rows are chosen, fewer of the others are left out.
+    """
+    slot = F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS))
+    words = chosen.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(row), {FILTER_BITS}) % 64 as int))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["at"].to_numpy()] = words["bits"].to_numpy()
+    table = rows.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(0).to_numpy()
+            yield batch.select([1, 2]).filter(pa.array(table.value[at >> 6] >> (at & 63) & 1 == 1))
+
+    return rows.select(slot.alias("slot"), "row", "utf8").mapInArrow(keep, rows.schema)
+
+
 def _links(keyed: DataFrame, rows: DataFrame, groups: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """Links between the similar items of each group, as ``a`` and ``b``."""
     groups = stored(groups, "groups")
     chosen = (rows.join(groups.select("item").distinct(), "item", "left_semi").groupBy("item").agg(F.min("row").alias("row")))
-    texts = stored(keyed.join(stored(chosen, "chosen"), "row").select("item", "utf8"), "texts")
+    chosen = stored(chosen, "chosen")
+    texts = stored(_likely(keyed.select("row", "utf8"), chosen).join(chosen, "row").select("item", "utf8"), "texts")
     together = groups.join(texts, "item").groupBy("key", "low", "high").agg(F.collect_list(F.struct("item", "utf8")).alias("items"))
 
     def link(batch: pa.RecordBatch) -> list:
