@@ -308,8 +308,8 @@ def _links(keyed: DataFrame, rows: DataFrame, groups: DataFrame, shingle_words:
     groups = stored(groups, "groups")
     chosen = (rows.join(groups.select("item").distinct(), "item", "left_semi").groupBy("item").agg(F.min("row").alias("row")))
     chosen = stored(chosen, "chosen")
-    texts = stored(_likely(keyed.select("row", "utf8"), chosen).join(chosen, "row").select("item", "utf8"), "texts")
-    together = groups.join(texts, "item").groupBy("key", "low", "high").agg(F.collect_list(F.struct("item", "utf8")).alias("items"))
+    wanted = stored(groups.join(chosen, "item"), "wanted")
+    together = _likely(keyed.select("row", "utf8"), chosen).join(wanted, "row").groupBy("key", "low", "high").agg(F.collect_list(F.struct("item", "utf8")).alias("items"))
 
     def link(batch: pa.RecordBatch) -> list:
         found = []
