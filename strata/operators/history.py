@@ -114,22 +114,20 @@ def merge_history(stored_changes: DataFrame, history: DataFrame, batch: DataFram
     earlier no-op into a real version. Versions of untouched keys are kept
     as they are. The touched keys' changes are checkpointed into the
     session's checkpoint folder, which must be set. The stored changes gain
-    the batch, without repeats of a change already stored (same key and
-    order values).
+    the batch, without repeats of a change already stored.
     """
     keys = list(spec.key_columns)
     cols = [*CHANGE_COLUMNS, *spec.payload_columns]
     new = batch.select(*cols).filter(_not_null(keys))
     touched = new.select(*keys).distinct()
-    old_touched = stored_changes.select(*cols).join(touched, keys, "left_semi")
+    old_touched = stored_changes.select(*cols).join(touched, keys, "left_semi").select(*cols)
     # Sampled for ranges before they are shuffled: checkpointed so that the
     # semi join against all stored changes runs once.
     touched_changes = old_touched.unionByName(new).checkpoint(eager=True)
     recomputed = scd2_history(touched_changes, spec, tracked, ranges)
     kept = history.join(touched, keys, "left_anti")
     merged = kept.unionByName(recomputed.select(*history.columns))
-    key_order = [*keys, *spec.order_columns]
-    fresh = new.join(stored_changes.select(*key_order), key_order, "left_anti").dropDuplicates(cols)
+    fresh = new.subtract(old_touched)  # NULL equals NULL here
     return merged, stored_changes.select(*cols).unionByName(fresh)
 
 

@@ -58,12 +58,14 @@ def snapshot(valid: DataFrame, spec: TableSpec) -> DataFrame:
     return live_rows(state_with_tombstones(valid, spec), spec)
 
 
-def merge_changes(state: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
+def merge_changes(state: DataFrame | None, changes: DataFrame, spec: TableSpec, small_batch: bool = False) -> DataFrame:
     """Apply a batch of valid changes to stored state (upserts and deletes).
 
     A key's result is its greatest change among state and batch, so replays
     and late changes are harmless. Untouched keys keep their stored row.
     ``state`` without order columns (payload only) counts as oldest.
+    ``small_batch`` says that the batch's keys fit into every task's memory:
+    only stored rows of those keys are then shuffled.
     """
     cols = [*CHANGE_COLUMNS, *spec.payload_columns]
     batch = changes.select(*cols)
@@ -73,7 +75,13 @@ def merge_changes(state: DataFrame | None, changes: DataFrame, spec: TableSpec)
     for c, t in (("op", "string"), ("ts_ms", "bigint"), ("lsn", "bigint")):
         if c not in prior.columns:
             prior = prior.withColumn(c, F.lit(None).cast(t))
-    return state_with_tombstones(prior.select(*cols).unionByName(batch), spec)
+    prior = prior.select(*cols)
+    if not small_batch:
+        return state_with_tombstones(prior.unionByName(batch), spec)
+    keys = list(spec.key_columns)
+    touched = F.broadcast(batch.select(*keys).distinct())
+    folded = state_with_tombstones(prior.join(touched, keys, "left_semi").select(*cols).unionByName(batch), spec)
+    return prior.join(touched, keys, "left_anti").select(*cols).unionByName(folded)
 
 
 def state_as_of(valid: DataFrame, spec: TableSpec, as_of_ms: int) -> DataFrame:

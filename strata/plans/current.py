@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.envelope import millis_to_timestamp
+from strata.operators.asof import as_of_join
 from strata.operators.history import (
     current_versions,
     collapse_noops,
@@ -16,7 +17,6 @@ from strata.operators.history import (
     version_transitions,
     versions_as_of,
 )
-from strata.operators.sequence import Order, drop_segments, last_known, with_segments
 from strata.operators.state import (
     latest_per_key,
     live_rows,
@@ -226,42 +226,20 @@ def product_price_versions(spark: SparkSession, folder: str) -> DataFrame:
     return hist.select("id", "name", "category", "price", "effective_from", "effective_to", "is_current")
 
 
+def orders_with_customer(spark: SparkSession, folder: str, time: str) -> DataFrame:
+    """Each live order with the customer's city and tier in force at the time in column ``time``, as ``customer``."""
+    inp = Inputs(spark, folder, share_log=True)
+    orders = snapshot(inp.valid("orders"), inp.registry["orders"]).withColumn("at", F.try_to_timestamp(F.col(time)))
+    history = scd2_history(inp.valid("customers", keep=True), inp.registry["customers"])
+    return as_of_join(orders, history, F.col("customer_id"), F.col("at"), "id", ["city", "tier"], "customer")
+
+
 def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Each live order with the customer's city and tier valid when it was created.
+    """Each live order with the customer's city and tier valid when it was created."""
+    return orders_with_customer(spark, folder, "created_at").select(F.col("id").alias("order_id"), "customer_id", "customer.city", "customer.tier")
 
-    An as-of lookup without a range join: orders and customer versions are
-    put on one timeline per customer, and each order carries forward the
-    last version that started at or before it (hot customers are split into
-    segments, see :mod:`strata.operators.sequence`). The carried
-    version applies if the order falls before its end.
-    """
-    inp = Inputs(spark, folder, share_log=True)
-    orders = keep_result(snapshot(inp.valid("orders"), inp.registry["orders"]))
-    hist = scd2_history(inp.valid("customers", keep=True), inp.registry["customers"])
-    order_ms = F.unix_millis(F.try_to_timestamp(F.col("created_at")))
-    ver_type = "struct<city:string,tier:string,to_ms:bigint>"
-    order_rows = orders.select(
-        F.col("id").alias("order_id"), F.col("customer_id").alias("cust"),
-        order_ms.alias("__t"), F.lit(1).alias("__kind"), F.lit(None).cast(ver_type).alias("__ver"))
-    # A version that ended in the millisecond of its start was never valid and would hide the one that was.
-    lasting = F.col("effective_to").isNull() | (F.col("effective_from") < F.col("effective_to"))
-    version_rows = hist.filter(lasting).select(
-        F.lit(None).cast("bigint").alias("order_id"), F.col("id").alias("cust"),
-        F.unix_millis(F.col("effective_from")).alias("__t"), F.lit(0).alias("__kind"),
-        F.struct("city", "tier", F.unix_millis(F.col("effective_to")).alias("to_ms")).alias("__ver"))
-    placed = F.col("cust").isNotNull() & F.col("__t").isNotNull()
-    # Stored once: finding the ranges and shuffling both read it.
-    timeline = keep_result(version_rows.unionByName(order_rows).filter(placed))
-    order = Order(("__t", "__kind"), "__t")  # a version starting at the order's instant applies
-    seg = with_segments(timeline, ["cust"], order)
-    carried = drop_segments(last_known(seg, ["cust"], order, F.col("__ver"), "__asof"))
-    in_force = F.col("__asof.to_ms").isNull() | (F.col("__t") < F.col("__asof.to_ms"))
-    matched = carried.filter(F.col("__kind") == 1).select(
-        "order_id", F.col("cust").alias("customer_id"),
-        F.when(in_force, F.col("__asof.city")).alias("city"),
-        F.when(in_force, F.col("__asof.tier")).alias("tier"))
-    # Orders without a customer or a readable creation time keep NULL attributes.
-    unplaced = order_rows.filter(~placed).select(
-        "order_id", F.col("cust").alias("customer_id"),
-        F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("tier"))
-    return matched.unionByName(unplaced)
+
+def orders_with_customer_as_of_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live order with the customer's city and tier in force at its last update, to attribute changes of revenue."""
+    return orders_with_customer(spark, folder, "updated_at").select(
+        F.col("id").alias("order_id"), "customer_id", "total_amount", F.col("at").alias("update_time"), "customer.city", "customer.tier")

@@ -13,7 +13,8 @@ producing rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -36,6 +37,11 @@ def mart_sql(name: str, folder: str | Path = BUILTIN_MARTS) -> str:
     return text.strip().rstrip(";")
 
 
+def all_sql(folder: str | Path = BUILTIN_MARTS) -> str:
+    """The SQL of all marts of a folder, to see which tables they read."""
+    return "\n".join(p.read_text() for p in mart_files(folder).values())
+
+
 @contextmanager
 def table_views(spark: SparkSession, tables: dict[str, DataFrame | None]) -> Iterator[None]:
     """Expose DataFrames as temporary views under their names while a mart's SQL is read.
@@ -57,6 +63,15 @@ def table_views(spark: SparkSession, tables: dict[str, DataFrame | None]) -> Ite
             df.createOrReplaceTempView(name)
 
 
+_NO_CODE = re.compile(r"'(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/", re.DOTALL)
+
+
+def tables_read(sql_text: str, names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that occur in the SQL outside strings and comments, so all tables that it reads."""
+    words = set(re.findall(r"\w+", _NO_CODE.sub(" ", sql_text).lower()))
+    return [n for n in names if n.lower() in words]
+
+
 def run_mart(spark: SparkSession, tables: dict[str, DataFrame], sql_text: str) -> DataFrame:
     """The result of one mart's SQL over the given tables."""
     with table_views(spark, tables):

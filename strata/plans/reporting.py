@@ -15,22 +15,25 @@ from strata.operators.routing import typed_changes
 from strata.operators.state import live_rows, state_with_tombstones
 from strata.plans.changes import stats_frame, write_quarantine
 from strata.plans.inputs import Inputs
-from strata.plans.marts import BUILTIN_MARTS, materialize_marts, mart_sql, run_mart
-from strata.sources.raw_log import read_raw_log, write_raw_log
+from strata.plans.marts import BUILTIN_MARTS, all_sql, materialize_marts, mart_sql, run_mart, tables_read
+from strata.sources.raw_log import RAW_LOG_TABLE, log_file, read_live_log, read_raw_log, write_raw_log
 from strata.sources.store import TableStore, run_folder
+from strata.spec import Registry
+from strata.streaming.merge import LOG_FILE, REBUILT_FILES, current_table
 
 STATS_SCHEMA = "`table` string, events bigint, quarantined bigint, rows bigint"
 
 
-def current_tables(inp: Inputs) -> dict[str, DataFrame]:
-    """Views for the marts: current state of each table, history for tables that keep it.
+def current_tables(inp: Inputs, sql_text: str) -> dict[str, DataFrame]:
+    """Views that marts read in ``sql_text``: current state of each table, history for tables that keep it.
 
     Each table is kept (memory, spilling to disk) when first read, so a mart
-    that reads a view several times (the decile ranking does) folds it once,
-    and a view no mart reads is never computed.
+    that reads a view several times (the decile ranking does) folds it once.
+    Other tables are not prepared.
     """
     out = {}
-    for name, spec in inp.registry.items():
+    for name in tables_read(sql_text, inp.registry):
+        spec = inp.registry[name]
         if spec.keeps_history:
             folded = scd2_history(inp.valid(name, keep=True), spec)
         else:
@@ -41,7 +44,8 @@ def current_tables(inp: Inputs) -> dict[str, DataFrame]:
 
 def mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One built-in mart computed from the current tables."""
-    return run_mart(spark, current_tables(Inputs(spark, folder, share_log=True)), mart_sql(name))
+    sql = mart_sql(name)
+    return run_mart(spark, current_tables(Inputs(spark, folder, share_log=True), sql), sql)
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,19 +75,22 @@ def publish_raw_log(inp: Inputs, store: TableStore, version: int = 0) -> int:
     return write_raw_log(store, inp.log(), version=version)
 
 
-def rebuild_tables(spark: SparkSession, inp: Inputs, store: TableStore, version: int = 0) -> DataFrame:
-    """Rebuild every table from the stored raw log; returns the load statistics.
+def rebuild_tables(spark: SparkSession, inp: Inputs, store: TableStore, version: int = 0,
+                   log: DataFrame | None = None) -> DataFrame:
+    """Rebuild every table from the raw log stored as ``version``, or from ``log``; returns the load statistics.
 
     Each table is typed from its own partitions of the raw log and its
     tagged changes are kept while they feed the counts, the quarantine and
     the fold. Per table, with the tables side by side: count, replace the
     quarantine, fold (current state with tombstones, or history plus the
-    valid changes it is recomputed from), publish. Unroutable entries are counted from the partitions of no
-    registered table. Statistics are stored as a table. Every write is keyed
-    by ``version``, so rerunning the same rebuild leaves every table
-    unchanged.
+    valid changes it is recomputed from), publish. Unroutable entries are
+    counted from the partitions of no registered table. Statistics are stored
+    as a table. Every write is keyed by ``version``, so rerunning the same
+    rebuild leaves every table unchanged. Last, the log files that were read
+    are recorded, so that a stream on the same log leaves them out.
     """
-    log = read_raw_log(store)
+    log = read_raw_log(store, version) if log is None else log
+    files = [(f,) for f in log.inputFiles()]  # as listed when the log was opened
 
     def one_table(name: str) -> tuple:
         spec = inp.registry[name]
@@ -121,12 +128,14 @@ def rebuild_tables(spark: SparkSession, inp: Inputs, store: TableStore, version:
     stray = log.filter(F.col("table").isNull() | ~F.col("table").isin(known)).count()
     stats.append((None, int(stray), 0, 0))
     store.write("load_stats", spark.createDataFrame(stats, STATS_SCHEMA), version=version, rebalance=False)
-    return store.read("load_stats")
+    read = spark.createDataFrame(files, "path string").select(log_file(F.col("path")).alias(LOG_FILE))
+    store.write(REBUILT_FILES, read, version=version, rebalance=False)
+    return store.read("load_stats", version=version)
 
 
 def next_version(inp: Inputs, store: TableStore) -> int:
     """A version above those of all tables that a rebuild replaces, whoever wrote them."""
-    names = ["load_stats", *(t for n in inp.registry for t in (n, f"{n}_state", f"{n}_changes", f"quarantine/{n}"))]
+    names = ["load_stats", RAW_LOG_TABLE, REBUILT_FILES, *(t for n in inp.registry for t in (n, f"{n}_state", f"{n}_changes", f"quarantine/{n}"))]
     return 1 + max((v for n in names if (v := store.latest_version(n)) is not None), default=-1)
 
 
@@ -136,6 +145,15 @@ def rebuild(spark: SparkSession, inp: Inputs, store: TableStore, version: int =
     return rebuild_tables(spark, inp, store, version)
 
 
+def repair_tables(spark: SparkSession, inp: Inputs, store: TableStore, log_path: str) -> DataFrame:
+    """Rebuild all tables of a store from the live log that streams merge into it; returns the load statistics.
+
+    The streams must be stopped meanwhile. They go on from their checkpoints
+    afterwards: what the rebuild has read is left out, the rest is merged.
+    """
+    return rebuild_tables(spark, inp, store, next_version(inp, store), read_live_log(spark, log_path))
+
+
 def stored_tables(inp: Inputs, store: TableStore) -> dict[str, DataFrame]:
     """Current tables as published by :func:`rebuild`."""
     out = {}
@@ -147,6 +165,16 @@ def stored_tables(inp: Inputs, store: TableStore) -> dict[str, DataFrame]:
     return out
 
 
+def refresh_marts(spark: SparkSession, registry: Registry, store: TableStore, mart_folder: str | Path = BUILTIN_MARTS) -> DataFrame:
+    """Store every mart anew from the current tables that ``store`` holds, whichever job wrote them; ``mart, rows``.
+
+    Only tables that a mart reads are opened. If one of them is missing, the
+    refresh fails before it stores anything.
+    """
+    names = tables_read(all_sql(mart_folder), registry)
+    return materialize_marts(spark, {n: current_table(store, registry[n]) for n in names}, store, mart_folder)
+
+
 def backfill(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Full rebuild of every current-state and history table; returns the statistics.
 
@@ -170,7 +198,7 @@ def sql_marts(spark: SparkSession, folder: str, store_root: str | None = None,
     """Materialize every mart of ``mart_folder`` from the current tables; ``mart, rows``."""
     inp = Inputs(spark, folder, share_log=True)
     store = TableStore(spark, store_root or run_folder(spark, "marts"))
-    return materialize_marts(spark, current_tables(inp), store, mart_folder)
+    return materialize_marts(spark, current_tables(inp, all_sql(mart_folder)), store, mart_folder)
 
 
 def custom_mart(spark: SparkSession, folder: str, sql_file: str, store_root: str | None = None) -> DataFrame:
@@ -178,7 +206,8 @@ def custom_mart(spark: SparkSession, folder: str, sql_file: str, store_root: str
     inp = Inputs(spark, folder, share_log=True)
     store = TableStore(spark, store_root or run_folder(spark, "custom-mart"))
     name = Path(sql_file).stem
-    df = run_mart(spark, current_tables(inp), Path(sql_file).read_text())
+    sql = Path(sql_file).read_text()
+    df = run_mart(spark, current_tables(inp, sql), sql)
     store.write(name, df)
     return store.read(name)
 

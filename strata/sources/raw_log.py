@@ -9,7 +9,8 @@ trust its ``_spark_metadata`` log and would not see batch-appended files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.envelope import RAW_LOG_COLUMNS, RAW_LOG_SCHEMA
 from strata.sources.store import TableStore
@@ -27,16 +28,32 @@ def write_raw_log(store: TableStore, log: DataFrame, version: int | None = None,
                        partition_by=PARTITION_COLUMNS, rebalance=rebalance)
 
 
-def read_raw_log(store: TableStore) -> DataFrame:
-    """Newest complete raw log with partition discovery and the declared schema.
+def read_raw_log(store: TableStore, version: int | None = None) -> DataFrame:
+    """Newest complete raw log (or a given version) with partition discovery and the declared schema.
 
     Filters on ``table`` and ``ingest_date`` prune directories at planning
     time. An absent log reads as empty.
     """
-    df = store.read(RAW_LOG_TABLE, schema=RAW_LOG_SCHEMA)
+    df = store.read(RAW_LOG_TABLE, schema=RAW_LOG_SCHEMA, version=version)
     return df.select(*RAW_LOG_COLUMNS)
 
 
+def append_to_log(log: DataFrame, path: str) -> None:
+    """Add decoded rows to a live log: a plain folder that streams follow and rebuilds read."""
+    (log.select(*RAW_LOG_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+     .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
+def read_live_log(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that a live log holds now."""
+    return spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_LOG_COLUMNS)
+
+
+def log_file(path: Column) -> Column:
+    """A log file's name with its partition folders, which tells it apart however the log's path is written."""
+    return F.substring_index(path, "/", -len(PARTITION_COLUMNS) - 1)
+
+
 def read_streamed_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of the log written by the streaming ingest (through its sink metadata)."""
     return spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_LOG_COLUMNS)

@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION_DIR = re.compile(r"^v(\d{12})-([0-9a-f]{8})(?:-(b\d{12}))?$")
+_VERSION_DIR = re.compile(r"^v(\d{12})-([0-9a-f]{8})(?:-(b[0-9a-f]+))?$")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -119,10 +119,10 @@ class TableStore:
         hit = self._newest(name, below=below)
         return None if hit is None else hit[0]
 
-    def batch_version(self, name: str, batch_id: int) -> int | None:
-        """The complete version that a stream's batch has written, if any."""
+    def batch_version(self, name: str, batch: str) -> int | None:
+        """The complete version that a stream's batch (hex digits that name stream and batch) has written, if any."""
         for v, d in self._attempts(name):
-            if d.endswith(f"-b{batch_id:012d}") and self._complete(name, d):
+            if d.endswith(f"-b{batch}") and self._complete(name, d):
                 return v
         return None
 
@@ -150,16 +150,17 @@ class TableStore:
         return reader.parquet(path)
 
     def write(self, name: str, df: DataFrame, version: int | None = None,
-              partition_by: list[str] | None = None, rebalance: bool = True, batch_id: int | None = None) -> int:
+              partition_by: list[str] | None = None, rebalance: bool = True, batch: str | None = None) -> int:
         """Publish ``df`` as ``version`` (default: newest + 1) and return the version.
 
         Idempotent per version: if that version is already complete nothing is
-        written. A stream passes its ``batch_id`` instead of a version: the
-        batch then gets the next version once, whoever wrote the others. Rows are rebalanced by the partition columns (or evenly)
+        written. A stream passes its ``batch`` instead of a version: the
+        batch then gets the next version once, whoever wrote the others. Rows
+        are rebalanced by the partition columns (or evenly)
         before writing so that output files are few and of similar size;
         pass ``rebalance=False`` when ``df`` is already laid out as wanted.
         """
-        if batch_id is not None and (done := self.batch_version(name, batch_id)) is not None:
+        if batch is not None and (done := self.batch_version(name, batch)) is not None:
             return done
         if version is None:
             latest = self.latest_version(name)
@@ -167,8 +168,8 @@ class TableStore:
         elif self.version_path(name, version) is not None:
             return version
         path = f"{self.table_path(name)}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-        if batch_id is not None:
-            path += f"-b{batch_id:012d}"
+        if batch is not None:
+            path += f"-b{batch}"
         out = df
         if rebalance:
             out = df.hint("rebalance", *(partition_by or []))

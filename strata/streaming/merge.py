@@ -13,11 +13,14 @@ micro-batch is folded as a static DataFrame inside ``foreachBatch``:
   keys the batch touches, so a late change can split a version;
 * an audit row per table records the batch's changes and rejects.
 
-Every write is keyed by the batch id: batch ``N`` reads the newest complete
-version below ``N + 1`` and writes version ``N + 1`` unless it is already
-complete. A batch replayed after a failure between a table write and the
-checkpoint commit therefore leaves every table unchanged. Version 0 is the
-base a rebuild may write before the stream starts.
+Every write is keyed by the stream's id and the batch's number, and builds on
+the newest version of a table, whoever wrote it. A batch replayed after a
+failure between a table write and the checkpoint commit therefore leaves
+every table unchanged, and several streams can share a store.
+
+A rebuild (:func:`strata.plans.reporting.rebuild_tables`) may replace all
+tables between two batches. It records the log files it has read; the stream
+leaves those out when it comes to them, so no reject is held twice.
 """
 
 from __future__ import annotations
@@ -35,9 +38,11 @@ from strata.operators.history import merge_history, scd2_history
 from strata.operators.quality import DQ_FAILURES, quarantine_rows, split_valid, tag_failures
 from strata.operators.routing import CHANGE_COLUMNS, typed_changes
 from strata.operators.state import live_rows, merge_changes, state_with_tombstones
+from strata.sources.raw_log import log_file
 from strata.sources.store import TableStore
 from strata.spec import Registry, TableSpec
 
+LOG_FILE = "log_file"
 AUDIT_SCHEMA = "batch_id bigint, `table` string, events bigint, quarantined bigint"
 
 
@@ -49,6 +54,22 @@ def changes_table(spec: TableSpec) -> str:
     return f"{spec.name}_changes"
 
 
+#: Table of the log files that the last complete rebuild has read; its version is that of the rebuild.
+REBUILT_FILES = "rebuilt_files"
+#: Changes up to which a batch's keys are sent to all tasks.
+SMALL_BATCH = 1_000_000
+
+
+def stream_id(df: DataFrame) -> str:
+    """The id of the stream whose batch is being processed, the same after a restart; empty outside a stream."""
+    return (df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "").replace("-", "")
+
+
+def reject_parts(spec: TableSpec, rebuilt: int | None) -> str:
+    """Folder of the rejects that streams have added since a rebuild, or since the beginning."""
+    return f"quarantine_batches/{spec.name}/{'start' if rebuilt is None else rebuilt}"
+
+
 @dataclass
 class MergeBatch:
     """The ``foreachBatch`` function of the merge stream."""
@@ -60,9 +81,13 @@ class MergeBatch:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        audit_name = f"audit/b{int(batch_id):012d}"
+        tag = f"{stream_id(batch)}{int(batch_id):012d}"
+        audit_name = f"audit/b{tag}"
         if self.store.version_path(audit_name, 0) is not None:
             return  # the whole batch was applied before
+        rebuilt = self.store.latest_version(REBUILT_FILES)
+        if rebuilt is not None and LOG_FILE in batch.columns:
+            batch = batch.join(self.store.read(REBUILT_FILES, version=rebuilt), LOG_FILE, "left_anti")
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         # Tables present in this batch: one small grouped count (bounded by the registry).
         present = {r["table"] for r in batch.groupBy("table").count().collect()}
@@ -74,9 +99,8 @@ class MergeBatch:
                                 F.count_if(F.size(DQ_FAILURES) > 0).alias("quarantined")).first()
             valid, rejected = split_valid(tagged)
             if counts["quarantined"]:
-                self.store.write(f"quarantine_batches/{name}/b{int(batch_id):012d}",
-                                 quarantine_rows(rejected, spec), version=0)
-            self._merge(spec, valid, int(batch_id))
+                self.store.write(f"{reject_parts(spec, rebuilt)}/b{tag}", quarantine_rows(rejected, spec), version=0)
+            self._merge(spec, valid, tag, counts["events"] <= SMALL_BATCH)
             tagged.unpersist()
             return (int(batch_id), name, int(counts["events"]), int(counts["quarantined"]))
 
@@ -88,13 +112,13 @@ class MergeBatch:
         spark = batch.sparkSession
         self.store.write(audit_name, spark.createDataFrame(audit, AUDIT_SCHEMA), version=0, rebalance=False)
 
-    def _merge(self, spec: TableSpec, valid: DataFrame, batch_id: int) -> None:
+    def _merge(self, spec: TableSpec, valid: DataFrame, batch: str, small: bool) -> None:
         """Publish the next version of a table, once for each batch, on top of the newest one."""
-        if self.store.batch_version(state_table(spec), batch_id) is not None:
+        if self.store.batch_version(state_table(spec), batch) is not None:
             return
         cols = [*CHANGE_COLUMNS, *spec.payload_columns]
         if spec.keeps_history:
-            own = self.store.batch_version(changes_table(spec), batch_id)
+            own = self.store.batch_version(changes_table(spec), batch)
             stored = self.store.read(changes_table(spec), below=own)
             history = self.store.read(state_table(spec))
             if stored is None or history is None:
@@ -103,24 +127,25 @@ class MergeBatch:
             else:
                 new_history, new_changes = merge_history(stored, history, valid, spec)
             # Changes first: the history of this version is computed from them.
-            self.store.write(changes_table(spec), new_changes, batch_id=batch_id)
-            self.store.write(state_table(spec), new_history, batch_id=batch_id)
+            self.store.write(changes_table(spec), new_changes, batch=batch)
+            self.store.write(state_table(spec), new_history, batch=batch)
         else:
             prior = self.store.read(state_table(spec))
-            self.store.write(state_table(spec), merge_changes(prior, valid.select(*cols), spec), batch_id=batch_id)
+            self.store.write(state_table(spec), merge_changes(prior, valid.select(*cols), spec, small), batch=batch)
 
 
 def log_stream(spark: SparkSession, paths: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw log under ``paths`` as one stream, with the declared log schema.
 
-    Declaring the schema lets the stream start on an empty log.
+    Declaring the schema lets the stream start on an empty log. The column
+    ``log_file`` names the file of each row.
     """
     streams = []
     for p in paths:
         reader = spark.readStream.schema(RAW_LOG_SCHEMA).option("basePath", p)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        streams.append(reader.parquet(p))
+        streams.append(reader.parquet(p).withColumn(LOG_FILE, log_file(F.col("_metadata.file_path"))))
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -172,4 +197,8 @@ def audit_rows(store: TableStore) -> DataFrame:
 
 
 def quarantined(store: TableStore, spec: TableSpec) -> DataFrame | None:
-    return read_batch_tables(store, f"quarantine_batches/{spec.name}")
+    """All rejects of a table: those of the last rebuild and those that streams have added since."""
+    rebuilt = store.latest_version(REBUILT_FILES)
+    base = None if rebuilt is None else store.read(f"quarantine/{spec.name}", version=rebuilt)
+    added = read_batch_tables(store, reject_parts(spec, rebuilt))
+    return added if base is None else base if added is None else base.unionByName(added)

@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from strata.plans import changes, current, log, profiles, reporting
+from strata.plans import changes, current, log, profiles, reporting, sales
 from strata.plans.oracles import oracle_queries
 
 JOBS = {
@@ -48,6 +48,10 @@ JOBS = {
     "scd2_merge": current.merged_customer_history,
     "customer_as_of": current.customers_as_of,
     "orders_customer_asof": current.orders_with_customer_as_of,
+    "orders_customer_asof_latest": current.orders_with_customer_as_of_update,
+    "revenue_restatement": sales.revenue_restatement,
+    "bought_together": sales.bought_together,
+    "sales_fact": sales.sales_fact,
     "tier_transitions": current.tier_moves,
     "product_price_history": current.product_price_versions,
     "order_status_transitions": profiles.order_status_transitions,
