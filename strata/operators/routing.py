@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.envelope import chosen_image
@@ -20,9 +20,13 @@ def typed_changes(log: DataFrame, spec: TableSpec) -> DataFrame:
     its siblings survive. One row per envelope; repeated envelopes repeat.
     """
     image = chosen_image(F.col("op"), F.col("before_json"), F.col("after_json"))
-    parsed = (log.filter(F.col("table") == F.lit(spec.name))
-              .select(*CHANGE_COLUMNS, F.from_json(image, spec.schema, {"allowNonNumericNumbers": "false"}).alias("__row")))
-    return parsed.select(*CHANGE_COLUMNS, *[F.col("__row")[c].alias(c) for c in spec.payload_columns])
+    return typed_images(log.filter(F.col("table") == F.lit(spec.name)), image, spec)
+
+
+def typed_images(rows: DataFrame, image: Column, spec: TableSpec, keep=()) -> DataFrame:
+    """``rows`` with the payload columns of a row image; columns named in ``keep`` stay behind them."""
+    parsed = rows.select(*CHANGE_COLUMNS, *keep, F.from_json(image, spec.schema, {"allowNonNumericNumbers": "false"}).alias("__row"))
+    return parsed.select(*CHANGE_COLUMNS, *[F.col("__row")[c].alias(c) for c in spec.payload_columns], *keep)
 
 
 def unroutable(log: DataFrame, registry: Registry) -> DataFrame:

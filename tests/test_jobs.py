@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from strata.plans import changes, current, log, profiles, reporting, sales
+from strata.plans import changes, current, deadletters, log, profiles, reporting, sales
 from strata.plans.oracles import oracle_queries
 
 JOBS = {
@@ -50,6 +50,7 @@ JOBS = {
     "orders_customer_asof": current.orders_with_customer_as_of,
     "orders_customer_asof_latest": current.orders_with_customer_as_of_update,
     "revenue_restatement": sales.revenue_restatement,
+    "dead_letter_replay": deadletters.replayed_orders,
     "bought_together": sales.bought_together,
     "sales_fact": sales.sales_fact,
     "tier_transitions": current.tier_moves,
