@@ -70,10 +70,13 @@ def parse_envelope(value: Column) -> Column:
     A truncated line keeps whatever fields were read before the break, so
     :func:`header_fields` uses the corrupt-record column to null them all.
     The text is parsed as the field of an object: alone, the parser would
-    stop at the end of a first object and accept any text behind it.
+    stop at the end of a first object and accept any text behind it. It must
+    also be the only item of a list, so that it cannot add fields of its own.
     """
-    return F.from_json(F.concat(F.lit('{"envelope":'), value.cast("string"), F.lit("}")), _PARSE_SCHEMA,
-                       {"columnNameOfCorruptRecord": CORRUPT})
+    text = value.cast("string")
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(single, F.from_json(F.concat(F.lit('{"envelope":'), text, F.lit("}")), _PARSE_SCHEMA,
+                                      {"columnNameOfCorruptRecord": CORRUPT}))
 
 
 def long_or_null(text: Column) -> Column:

@@ -120,7 +120,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     holds a non-NULL value that does not read as a number of that type (a
     quoted number counts). ``events`` is the number of entries showing it.
     """
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, share_log=True)
     log = inp.log()
     image = chosen_image(F.col("op"), F.col("before_json"), F.col("after_json"))
     parts = []
@@ -135,7 +135,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
         if numeric:
             as_text = StructType([StructField(f.name, StringType()) for f in numeric])
             typed = StructType(numeric)
-            probe = rows.select(F.from_json("img", as_text).alias("t"), F.from_json("img", typed).alias("v"))
+            probe = rows.select(F.from_json("img", as_text).alias("t"), F.from_json("img", typed, {"allowNonNumericNumbers": "false"}).alias("v"))
             counts = probe.agg(*[
                 F.count_if(F.col("t")[f.name].isNotNull() & F.col("v")[f.name].isNull()).alias(f.name)
                 for f in numeric])

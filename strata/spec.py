@@ -123,7 +123,10 @@ def rule_column(rule: Rule):
     return F.expr(whole_value_regex(rule.predicate))
 
 
-_RLIKE_END = re.compile(r"(\b(?:RLIKE|REGEXP|REGEXP_LIKE)\s+'(?:[^'\\]|\\.)*?)(?<!\\)\$'", re.IGNORECASE)
+# A pattern behind an operator or as the last argument of a function, in either kind of quotes, raw or not.
+_PATTERN_END = re.compile(
+    r"""(?P<use>\b(?:RLIKE|REGEXP|REGEXP_LIKE)\s+|\b(?:RLIKE|REGEXP|REGEXP_LIKE)\s*\([^'"]*,\s*)"""
+    r"""(?P<raw>r?)(?P<quote>['"])(?P<body>(?:(?!(?P=quote))[^\\]|\\.)*?)(?<!\\)\$(?P=quote)""", re.IGNORECASE)
 
 
 def whole_value_regex(predicate: str) -> str:
@@ -135,4 +138,7 @@ def whole_value_regex(predicate: str) -> str:
     input); a value with a trailing newline then fails, as in SQL engines
     with RE2 or POSIX semantics.
     """
-    return _RLIKE_END.sub(lambda m: m.group(1) + r"\\z'", predicate)
+    def end(m: re.Match) -> str:
+        return f"{m['use']}{m['raw']}{m['quote']}{m['body']}{chr(92) if m['raw'] else chr(92) * 2}z{m['quote']}"
+
+    return _PATTERN_END.sub(end, predicate)

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from strata.functions.envelope import encode_envelope
+from strata.functions.envelope import decoded_columns, encode_envelope
 from strata.operators.decode import as_raw_log, decode_records
 from strata.operators.routing import typed_changes, unroutable
 from tests.conftest import CUSTOMERS
@@ -80,3 +80,12 @@ def test_line_cut_after_complete_images_decodes_to_nulls(spark):
             '"source":{"version":"2","table":"ord')
     row = decode_records(spark.createDataFrame([(line,)], "value string")).first()
     assert (row.op, row.ts_ms, row.table, row.lsn, row.before_json, row.after_json, row.ingest_date) == (None,) * 7
+
+
+def test_text_behind_an_object_makes_the_envelope_malformed(spark):
+    # made-up envelopes with deliberately corrupted ends
+    good = '{"op":"u","ts_ms":5,"source":{"table":"orders"},"after":{"id":1}}'
+    ends = ["", " \n", ',"x":1', ',"envelope":{"op":"d"}', '],"envelope":[{"op":"d"}', "}", "," + good, "x"]
+    rows = spark.createDataFrame([(i, good + e) for i, e in enumerate(ends)], "i int, value string")
+    found = rows.select("i", *decoded_columns(F.col("value"))).orderBy("i").collect()
+    assert [r.op for r in found[:6]] == ["u", "u", None, None, None, None] and found[6].op is None

@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from strata.plans import changes, current, deadletters, log, profiles, reporting, sales
+from strata.plans import changes, current, deadletters, erasure, log, profiles, reporting, sales
 from strata.plans.oracles import oracle_queries
 
 JOBS = {
@@ -51,6 +51,7 @@ JOBS = {
     "orders_customer_asof_latest": current.orders_with_customer_as_of_update,
     "revenue_restatement": sales.revenue_restatement,
     "dead_letter_replay": deadletters.replayed_orders,
+    "personal_data_erasure": erasure.personal_data_erasure,
     "bought_together": sales.bought_together,
     "sales_fact": sales.sales_fact,
     "tier_transitions": current.tier_moves,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators.quality import valid_changes
 from strata.operators.routing import typed_changes
 from strata.operators.state import merge_changes
-from strata.plans import deadletters, sales
+from strata.plans import deadletters, erasure, sales
 from strata.sources.raw_log import append_to_log
 from strata.sources.store import TableStore
 from strata.streaming.merge import log_stream
@@ -98,3 +98,10 @@ def test_a_small_batch_moves_only_the_rows_it_touches(spark, scratch):
     # neither join shuffles the stored rows
     assert joins and all("BroadcastHashJoin" in line and "BuildRight" in line for line in joins)
     assert {kind for kind in ("LeftAnti", "LeftSemi") for line in joins if kind in line} == {"LeftAnti", "LeftSemi"}
+
+
+def test_erased_images_keep_all_other_text(spark):
+    # made-up images; the second name is no name field
+    texts = ['{"id":1,"name":"A \\"name\\":\\"x\\", B","city":"name","email":null,"phone":{"home":"1, 2"},"tier":"gold"}', '{"id":2,"nickname":"C"}', None]
+    rows = spark.createDataFrame([(t,) for t in texts], "j string").select(erasure.without_fields(F.col("j"))).collect()
+    assert [r[0] for r in rows] == ['{"id":1,"name":null,"city":"name","email":null,"phone":null,"tier":"gold"}', texts[1], None]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from strata.sources.bus import BusOptions
-from strata.spec import load_registry
+from strata.spec import Rule, load_registry
 
 
 def test_registry_orders_rules_and_drops_repeated_copies(spark):
@@ -35,3 +35,12 @@ def test_bus_options_cap_records_and_fail_on_loss():
     assert opts["failOnDataLoss"] == "true" and opts["startingOffsets"] == "earliest"
     relaxed = BusOptions(max_offsets_per_trigger=None, fail_on_data_loss=False).kafka_options()
     assert "maxOffsetsPerTrigger" not in relaxed and relaxed["failOnDataLoss"] == "false"
+
+
+def test_a_closing_dollar_means_the_end_of_the_value_however_it_is_written(spark):
+    from strata.spec import rule_column
+
+    rows = spark.createDataFrame([("ab",), ("ab\n",), ("abc$",)], "x string")
+    for text in ["x RLIKE '^ab$'", 'x REGEXP "^ab$"', "x RLIKE r'^ab$'", "regexp_like(x, '^ab$')", 'rlike(lower(x), r"^ab$")', "regexp(x, '^a(b)$')"]:
+        assert [r.x for r in rows.where(rule_column(Rule("ends", text))).collect()] == ["ab"], text
+    assert [r.x for r in rows.where(rule_column(Rule("money", "x = 'abc$' OR x RLIKE 'c\\\\$'"))).collect()] == ["abc$"]
