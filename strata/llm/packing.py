@@ -9,6 +9,7 @@ can have room left.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,7 @@ SEQUENCE_TOKENS = 1024
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPECIAL = "<|endoftext|>"
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{2000,}")
 
 
 @lru_cache(maxsize=1)
@@ -36,8 +38,21 @@ def _encoding(ranks: str):
 
 
 def encode(text: str | None, ranks: str) -> np.ndarray:
-    """Token ids of a text, with the end id after them."""
-    ids = _encoding(ranks).encode(text, allowed_special="all") if text else []
+    """Token ids of a text, with the end id after them.
+
+    The pattern can't split very long stretches of white space, so these are
+    encoded apart: as one piece, but for the last character before a word.
+    """
+    encoding, ids, at = _encoding(ranks), [], 0
+    for space in LONG_SPACE.finditer(text or ""):
+        end = space.end()
+        if end < len(text) and not text.startswith(SPECIAL, end):
+            end -= 1
+        ids += encoding.encode(text[at:space.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[space.start():end])
+        at = end
+    if text:
+        ids += encoding.encode(text[at:], allowed_special="all")
     return np.array([*ids, END_ID], "<u4")
 
 

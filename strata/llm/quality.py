@@ -88,30 +88,18 @@ FIGURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_
            "base_failed": "boolean", "kept": "boolean"}
 
 
-def _judged(docs: DataFrame, columns: list[str], host: str, text: str, with_text: bool, **limits) -> DataFrame:
-    """``columns`` of ``docs`` and the figures of each text, and the cleaned text if asked for."""
-    common = boilerplate(docs, host, text, **limits).withColumnRenamed("host", "common_host")
-    rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)], F.col(text).alias("whole_text"),
-                       F.col(host).cast("string").alias("own_host"), F.xxhash64(text).alias("own_doc"))
-    joined = (rows.join(common, F.col("own_host").eqNullSafe(F.col("common_host")) & (F.col("own_doc") == F.col("doc")), "left")
-              .drop("own_host", "common_host", "own_doc", "doc"))
-    schema = StructType(rows.schema.fields[:len(columns)])
-    for name, kind in FIGURES.items():
-        schema = schema.add(name, kind)
-    if with_text:
-        schema = schema.add("clean_text", "string")
-
-    def compute(batch: pa.RecordBatch) -> list:
-        texts, common = (batch.column(len(columns) + i).to_pylist() for i in (0, 1))
-        found = [measures(t, set(c or ())) for t, c in zip(texts, common)]
-        return [*batch.columns[:len(columns)],
-                *[[row[i] for row in found] for i in range(len(FIGURES) + with_text)]]
-
-    return map_batches(joined, schema, compute)
+def line_words(text: str | None) -> dict[int, int]:
+    """For the hash of each normalised line of a text, the words that such lines hold in it."""
+    found: Counter = Counter()
+    for line in (text or "").encode().split(b"\n"):
+        h = line_hash(line)
+        if h is not None:
+            found[h] += len(line.split())
+    return found
 
 
 def quality_report(docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text",
-                   **limits) -> DataFrame:
+                   min_documents: int = MIN_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
     """Figures and verdict for each row of ``docs``.
 
     ``n_words`` words between ASCII white space; ``word_chars`` their code
@@ -121,12 +109,51 @@ def quality_report(docs: DataFrame, doc_id: str = "doc_id", host: str = "source"
     half of them repeated. ``kept`` is false if that failed or if less than
     30 % of the words are left without the host's boilerplate. A null text
     is empty and fails; rows with a null host share one host.
+
+    Texts are read once. What boilerplate takes from them is summed from the
+    hashes and sizes of their lines, so no text is shuffled.
     """
-    return _judged(docs, [doc_id], host, text, with_text=False, **limits).withColumnRenamed("c0", "doc_id")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
+    figures = [(name, kind) for name, kind in FIGURES.items() if name != "kept"]
+    schema = StructType([*rows.schema.fields[:3], *StructType.fromDDL(
+        ", ".join(f"{name} {kind}" for name, kind in figures) + ", lines array<struct<line: long, words: long>>")])
+
+    def scan(batch: pa.RecordBatch) -> list:
+        texts = batch.column(3).to_pylist()
+        found = [measures(t, set()) for t in texts]
+        lines = [[{"line": h, "words": n} for h, n in line_words(t).items()] for t in texts]
+        return [*batch.columns[:3], *[[row[i] for row in found] for i in range(len(figures))], lines]
+
+    scanned = stored(map_batches(rows, schema, scan), "scanned")
+    # copies of a text count once
+    lines = stored(scanned.groupBy("host", "doc").agg(F.any_value("lines").alias("lines")).select("host", "doc", F.inline("lines")), "lines")
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_documents)
+    common = stored(common.select(F.col("host").alias("common_host"), F.col("line").alias("common_line")), "common-lines")
+    removed = (lines.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line") == F.col("common_line")))
+               .groupBy(F.col("host").alias("own_host"), F.col("doc").alias("own_doc")).agg(F.sum("words").alias("removed")))
+    left = F.col("n_words") - F.coalesce("removed", F.lit(0))
+    return (scanned.join(stored(removed, "removed"), F.col("host").eqNullSafe(F.col("own_host")) & (F.col("doc") == F.col("own_doc")), "left")
+            .select("doc_id", *[name for name, _ in figures], (~F.col("base_failed") & (left >= min_left * F.col("n_words"))).alias("kept")))
 
 
 def clean_documents(docs: DataFrame, host: str = "source", text: str = "text", **limits) -> DataFrame:
-    """The documents that pass, without their host's boilerplate lines; other columns stay."""
-    found = _judged(docs, docs.columns, host, text, with_text=True, **limits).where("kept")
-    at = docs.columns.index(text)
-    return found.select(*[F.col("clean_text" if i == at else f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
+    """The documents that pass, without their host's boilerplate lines; other columns stay.
+
+    A null or empty text has too few words, so its document goes.
+    """
+    columns = docs.columns
+    common = boilerplate(docs, host, text, **limits).withColumnRenamed("host", "common_host")
+    rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)], F.col(text).alias("whole_text"),
+                       F.col(host).cast("string").alias("own_host"), F.xxhash64(text).alias("own_doc"))
+    joined = (rows.join(common, F.col("own_host").eqNullSafe(F.col("common_host")) & (F.col("own_doc") == F.col("doc")), "left")
+              .drop("own_host", "common_host", "own_doc", "doc"))
+    schema = StructType(rows.schema.fields[:len(columns)]).add("kept", "boolean").add("clean_text", "string")
+
+    def compute(batch: pa.RecordBatch) -> list:
+        texts, common = (batch.column(len(columns) + i).to_pylist() for i in (0, 1))
+        found = [measures(t, set(c or ())) for t, c in zip(texts, common)]
+        return [*batch.columns[:len(columns)], *[[row[i] for row in found] for i in (-2, -1)]]
+
+    found = map_batches(joined, schema, compute).where("kept")
+    at = columns.index(text)
+    return found.select(*[F.col("clean_text" if i == at else f"c{i}").alias(c) for i, c in enumerate(columns)])

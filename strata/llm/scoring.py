@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,15 @@ def _buffers(texts: list[bytes | None]) -> Iterator[tuple[int, int, np.ndarray]]
         at = end
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose texts, in the last column, are of bounded size or alone."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy(), dtype=np.int64) // _BUFFER
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """Each byte with the ``ORDER`` bytes before it in its text as one number; END fills the start."""
     codes = data.astype(np.uint64)
@@ -216,7 +226,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in _slices(batches):
             texts = batch.column(2).to_pylist()
             sizes, base, rare = [], [], []
             for t in texts:

@@ -109,6 +109,7 @@ def test_packing_against_the_tokenizer(spark, tokenizers):
     plain = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
     rng = random.Random(6)
     texts = ["", None, "a  b\n \n c ", "it's 12 o'clock x y\x1c\x85z", "<|endoftext|> x", "naïve 日本語 🙂🏽 é", "word " * 3000]
+    texts += ["a" + " " * 100_000 + "b", "\n" * 3000, " " * 2500 + "<|endoftext|>" + "\n\t" * 2000 + "1", "\x1c" + "\u3000" * 2100 + "\x1c"]
     texts += [" ".join(rng.choice(["in", "Water", "x9", "--"]) for _ in range(rng.randint(0, 900))) for _ in range(40)]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int").repartition(4)
     rows = packing.pack(df, f"{tokenizers}/byte_bpe_50k.tiktoken").collect()
