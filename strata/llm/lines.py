@@ -9,13 +9,15 @@ component of similar lines, only the first line stays.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strata.llm.blocking import cells
+from strata.llm.blocking import cells, join_few, likely_in
 from strata.llm.components import connected_components
 from strata.llm.tables import map_batches, stored, with_row_key
 
@@ -25,6 +27,8 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 9, 4
 #: Lines of a group from which numbered shingles in arrays are compared faster than sets.
 ARRAY_LINES = 32
+#: A line is common if it makes up more than one in so many of the places that hold repeated lines.
+COMMON_LINES = 1000
 
 #: Lines are hashed together up to this many characters, so that the work stays in the processor's cache.
 _CHUNK_CHARS = 60_000
@@ -67,9 +71,10 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 
 def _signed(batch: pa.RecordBatch) -> list:
-    """Keys of the different lines of a batch with columns ``line`` and ``text``."""
-    lines = dict(zip(*(c.to_pylist() for c in batch.columns)))
-    ids, texts, keys, at = list(lines), list(lines.values()), [], 0
+    """Columns ``line`` and ``place`` of a batch, and ``keys`` at the first of equal lines; ``text`` is the third column."""
+    numbers = batch.column(0).to_numpy()
+    _, firsts = np.unique(numbers, return_index=True)
+    texts, keys, at = batch.column(2).take(pa.array(firsts)).to_pylist(), [np.zeros((0, BANDS), np.int64)], 0
     while at < len(texts):
         end, chars = at, 0
         while end < len(texts) and (end == at or chars + len(texts[end]) <= _CHUNK_CHARS):
@@ -77,9 +82,26 @@ def _signed(batch: pa.RecordBatch) -> list:
             end += 1
         keys.append(band_keys(texts[at:end]))
         at = end
-    flat = np.concatenate(keys).ravel() if keys else np.zeros(0, np.int64)
-    return [pa.array(ids, pa.int64()),
-            pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat))]
+    flat = np.concatenate(keys).ravel()
+    signatures = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat))
+    own = np.full(len(numbers), -1)
+    own[firsts] = np.arange(len(firsts))
+    return [batch.column(0), batch.column(1), signatures.take(pa.array(own, mask=own < 0))]
+
+
+def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``key``, those that share their key with another row."""
+    last, passed = None, False
+    for batch in batches:
+        if len(batch):
+            # the last row of a batch waits for the next one, if nothing before it has its key
+            table = pa.Table.from_batches([batch] if last is None else [last, batch])
+            keys = table["key"].to_numpy()
+            same = keys[1:] == keys[:-1]
+            shared = np.append(same, False) | np.append(False, same)
+            shared[0] &= not passed
+            yield from table.filter(pa.array(shared)).to_batches()
+            last, passed = batch.slice(len(batch) - 1), bool(len(same) and same[-1])
 
 
 def _forest(lines: list[dict], min_similarity: float) -> list[tuple[int, int]]:
@@ -134,24 +156,23 @@ def _array_forest(lines: list[tuple[int, set[str]]], min_similarity: float) -> l
     return links
 
 
-def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def similar_lines(signed: DataFrame, lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Components of similar lines, as ``node`` and ``root``.
 
-    ``lines`` has ``line``, a hash of the text, and ``text``, not empty;
-    repeats are allowed. Lines like no other are left out.
+    ``signed`` has each ``line``, a hash of the text, once with its ``keys``;
+    ``lines`` has ``line`` and ``text``, not empty, and may repeat them. Lines
+    like no other are left out.
     """
-    signed = map_batches(lines.select("line", "text"), "line long, keys array<long>", _signed)
-    signed = stored(signed.dropDuplicates(["line"]), "signatures")
-    members = signed.select(F.posexplode("keys").alias("band", "value"), F.col("line").alias("item")).select(
-        F.struct("band", "value").alias("key"), "item")
+    members = signed.select(F.explode("keys").alias("key"), F.col("line").alias("item"))
+    met = stored(members.repartition("key").sortWithinPartitions("key").mapInArrow(_meeting, members.schema), "met")
     # Similar lines meet in most bands; each set of lines is compared once. Sets are of bounded size.
-    sets = (cells(members).groupBy("key", "low", "high").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    sets = (cells(met).groupBy("key", "low", "high").agg(F.sort_array(F.collect_list("item")).alias("items"))
             .select("items").distinct())
     sets = stored(sets.withColumn("set", F.monotonically_increasing_id()), "sets")
     met = sets.select("set", F.explode("items").alias("line"))
-    texts = lines.join(met.select("line").distinct(), "line", "left_semi")
-    texts = stored(texts.groupBy("line").agg(F.min("text").alias("text")), "texts")
-    groups = (met.join(texts, "line").groupBy("set")
+    wanted = stored(met.select("line").distinct(), "wanted")
+    texts = lines.select("line", "text").where(likely_in(wanted, "line")).groupBy("line").agg(F.min("text").alias("text"))
+    groups = (met.join(stored(texts, "texts"), "line").groupBy("set")
               .agg(F.collect_list(F.struct("line", "text")).alias("items")).select("items"))
 
     def link(batch: pa.RecordBatch) -> list:
@@ -161,31 +182,53 @@ def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     return connected_components(map_batches(groups, "a long, b long", link))
 
 
+def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Each text without the lines at the ``removed`` positions, if any."""
+    found = []
+    for text, own in zip(texts.to_pylist(), removed.to_pylist()):
+        own = set(own or ())
+        found.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in own) if own else text)
+    return pa.array(found, pa.string())
+
+
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                        min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``docs`` with only the first of all similar lines, and the number of ``removed_lines``.
+                        min_similarity: float = MIN_SIMILARITY, count: str = "removed_lines") -> DataFrame:
+    """``docs`` with only the first of all similar lines, and in the last column the number of ``removed_lines``.
 
     Lines are compared without spaces at their ends. The first line is that
     in the document with the smallest id, and there the topmost. Lines
     without characters stay, as do null and empty texts and all rows; a text
-    can become empty. Other columns are returned unchanged.
+    can become empty. Other columns are returned unchanged; if one of them is
+    named as ``count``, the number's name gets underscores at its end.
     """
+    while count.lower() in map(str.lower, docs.columns):
+        count += "_"
     keyed = with_row_key(docs, "__row_key__")
     trimmed = F.btrim("raw", F.lit(" \t\r\f\v"))
     lines = (keyed.select("__row_key__", F.col(doc_id).alias("doc_id"),
                           F.posexplode(F.split(F.col(text), "\n")).alias("at", "raw"))
              .select("__row_key__", "doc_id", "at", trimmed.alias("text")).where("text <> ''")
              .withColumn("line", F.xxhash64("text")))
-    roots = similar_lines(lines, min_similarity)
     place: Column = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("__row_key__").alias("row"), "at")
-    own = stored(lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n")), "line_counts")
-    joined = own.join(roots.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
-    firsts = joined.groupBy("root").agg(F.min("place").alias("first"), F.sum("n").alias("all")).where("all > 1")
-    repeated = stored(joined.join(firsts, "root").select("line", "first"), "repeated")
-    removed = (lines.select("line", "__row_key__", "at").join(repeated, "line")
-               .where((F.col("first.row") != F.col("__row_key__")) | (F.col("first.at") != F.col("at")))
+    placed = lines.select("line", place.alias("place"), "text")
+    schema = StructType([*placed.schema.fields[:2], *StructType.fromDDL("keys array<long>")])
+    own = stored(map_batches(placed, schema, _signed).groupBy("line").agg(
+        F.min("place").alias("place"), F.count("*").alias("n"), F.any_value("keys", True).alias("keys")), "lines")
+    roots = similar_lines(own, lines, min_similarity)
+    roots = roots.withColumnRenamed("node", "line")
+    joined = stored(own.select("line", "place", "n").where((F.col("n") > 1) | likely_in(roots, "line")).join(roots, "line", "left")
+                    .where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "line")), "shared")
+    firsts = joined.groupBy("root").agg(F.min("place").alias("first"))
+    repeated = stored(joined.join(firsts, "root").select("line", "n", "first"), "repeated")
+
+    places = stored(lines.select("line", "__row_key__", "at").where(likely_in(repeated, "line")), "places")
+    # fewer than COMMON_LINES lines can be common, so they are sent to all tasks instead of meeting in one
+    common = F.col("n") * COMMON_LINES > places.count()
+    hot, rare = (repeated.where(x).select("line", "first") for x in (common, ~common))
+    found = places.join(F.broadcast(hot), "line").union(places.join(F.broadcast(hot), "line", "left_anti").join(rare, "line"))
+    removed = (found.where((F.col("first.row") != F.col("__row_key__")) | (F.col("first.at") != F.col("at")))
                .groupBy("__row_key__").agg(F.collect_list("at").alias("__removed__")))
-    kept = F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("__removed__", i))
-    return (keyed.join(stored(removed, "removed"), "__row_key__", "left")
-            .withColumn(text, F.when(F.col("__removed__").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-            .select(*docs.columns, F.coalesce(F.size("__removed__"), F.lit(0)).cast("long").alias("removed_lines")))
+    joined = join_few(keyed, stored(removed, "removed"), "__row_key__")
+    kept = F.when(F.col("__removed__").isNotNull(), F.arrow_udf(_without, "string")(text, "__removed__")).otherwise(F.col(text))
+    return joined.select(*[kept.alias(c) if c == text else c for c in docs.columns],
+                         F.coalesce(F.size("__removed__"), F.lit(0)).cast("long").alias(count))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.llm.tables import map_batches, stored
+from strata.llm.blocking import join_few
+from strata.llm.tables import map_batches, stored, with_row_key
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -139,21 +140,21 @@ def quality_report(docs: DataFrame, doc_id: str = "doc_id", host: str = "source"
 def clean_documents(docs: DataFrame, host: str = "source", text: str = "text", **limits) -> DataFrame:
     """The documents that pass, without their host's boilerplate lines; other columns stay.
 
-    A null or empty text has too few words, so its document goes.
+    A null or empty text has too few words, so its document goes. Only texts
+    that hold boilerplate are shuffled.
     """
-    columns = docs.columns
-    common = boilerplate(docs, host, text, **limits).withColumnRenamed("host", "common_host")
-    rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)], F.col(text).alias("whole_text"),
-                       F.col(host).cast("string").alias("own_host"), F.xxhash64(text).alias("own_doc"))
-    joined = (rows.join(common, F.col("own_host").eqNullSafe(F.col("common_host")) & (F.col("own_doc") == F.col("doc")), "left")
-              .drop("own_host", "common_host", "own_doc", "doc"))
-    schema = StructType(rows.schema.fields[:len(columns)]).add("kept", "boolean").add("clean_text", "string")
+    columns, at = docs.columns, docs.columns.index(text)
+    keyed = with_row_key(docs)
+    common = boilerplate(docs, host, text, **limits).withColumnsRenamed({"host": "common_host", "doc": "common_doc"})
+    own = keyed.select("__row_key__", F.col(host).cast("string").alias("own_host"), F.xxhash64(text).alias("own_doc"))
+    held = own.join(common, F.col("own_host").eqNullSafe(F.col("common_host")) & (F.col("own_doc") == F.col("common_doc")))
+    held = stored(held.select("__row_key__", F.col("lines").alias("__common__")), "held")
+    joined = join_few(keyed, held, "__row_key__").select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)], "__common__")
+    schema = StructType(joined.schema.fields[:-1]).add("kept", "boolean").add("clean_text", "string")
 
     def compute(batch: pa.RecordBatch) -> list:
-        texts, common = (batch.column(len(columns) + i).to_pylist() for i in (0, 1))
-        found = [measures(t, set(c or ())) for t, c in zip(texts, common)]
-        return [*batch.columns[:len(columns)], *[[row[i] for row in found] for i in (-2, -1)]]
+        found = [measures(t, set(c or ())) for t, c in zip(batch.column(at).to_pylist(), batch.column(len(columns)).to_pylist())]
+        return [*batch.columns[:-1], *[[row[i] for row in found] for i in (-2, -1)]]
 
     found = map_batches(joined, schema, compute).where("kept")
-    at = columns.index(text)
     return found.select(*[F.col("clean_text" if i == at else f"c{i}").alias(c) for i, c in enumerate(columns)])
