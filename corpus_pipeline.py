@@ -17,8 +17,8 @@ from strata.llm.tables import stored
 
 
 def _counted(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_chars`` as it is after a change of the text."""
-    return docs.withColumn("n_chars", F.char_length("text").cast("long"))
+    """``docs`` with ``n_chars``, if they have it, as it is after a change of the text."""
+    return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all similar lines; every document stays."""
-    return _counted(lines.drop_repeated_lines(docs).drop("removed_lines"))
+    return _counted(lines.drop_repeated_lines(docs).select(*docs.columns))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
