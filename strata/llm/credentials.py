@@ -4,11 +4,16 @@ Long tokens are tested for randomness in the encoding that their characters
 suggest: chi-squared uniformity over the alphabet, the share above its
 middle, runs above and below that, and serial correlation. Of a token with
 hyphens or underscores the longest part is tested, so a prefix does not
-matter, or all parts together if each is short. Ordinary words fail these tests. As there
-are many tokens, the Benjamini-Hochberg procedure sets the level at which a
-token counts as not random, apart for each encoding and length class, since
-longer tokens are judged more sharply. Tokens too short for their alphabet
-to be told from words are left out.
+matter, or all parts together if each is short.
+
+A token that passes may still be ordinary text. Its evidence is how much
+likelier its characters are in a random string than in the corpus, where
+each depends on the one before. Ordinary text reaches evidence e with a
+chance of at most 1 / e, whatever its length. As there are many tokens, those
+with evidence of at least m / (rate * k) are reported, where m tokens of the
+same encoding and length class were tested and k reach it; so at most the
+given rate of what is reported is expected to be ordinary. Strings of digits
+only are numbers and not tested.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,29 +51,35 @@ ENCODINGS = {
     "letters": (UPPER + LOWER, (UPPER, LOWER)),
     "base64": (UPPER + LOWER + DIGITS + "+/", (UPPER, LOWER)),
 }
-#: Chance that two characters of ordinary words are equal.
-WORD_REPEATS = 0.065
+#: Chance that a random string is missed, by the randomness tests together.
+MISSED = 0.001
 FALSE_DISCOVERIES = 0.05
-#: Steps of p-values in which they are counted, ten for each power of ten.
+#: Highest power of ten up to which evidence is told apart.
 STEPS = 200
 
-
-def shortest(alphabet: int) -> int:
-    """Length from which words would stand out by three deviations of the chi-squared statistic."""
-    lift = alphabet * max(WORD_REPEATS, 1.6 / alphabet) - 1
-    return max(16, math.ceil(3 * math.sqrt(2 * (alphabet - 1)) / lift))
+#: Characters as the model of ordinary text tells them apart, in either case; all others are one more.
+CHARS = LOWER + DIGITS + "+/"
+_CLASS = np.full(256, len(CHARS), np.uint8)
+for _chars in (CHARS, CHARS.upper()):
+    _CLASS[np.frombuffer(_chars.encode(), np.uint8)] = np.arange(len(CHARS))
+_CHANCES = {name: np.log(np.maximum(np.bincount(_CLASS[list(alphabet.encode())], minlength=len(CHARS)), 1e-9) / len(alphabet))
+            for name, (alphabet, _) in ENCODINGS.items()}
 
 
 def _tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def body_of(token: str) -> str:
+    """The part of a token that is tested."""
+    parts = re.split("[-_]+", token.rstrip("="))
+    longest = max(parts, key=len)
+    return longest if len(longest) >= 16 else "".join(parts)
+
+
 def randomness(token: str) -> tuple[str, float] | None:
     """Encoding of a token and the p-value of the hypothesis that it is random; None if it can't be judged."""
-    parts = re.split("[-_]+", token.rstrip("="))
-    body = max(parts, key=len)
-    if len(body) < 16:
-        body = "".join(parts)
+    body = body_of(token)
     chars = set(body)
     for name, (alphabet, needed) in ENCODINGS.items():
         if chars <= set(alphabet) and all(chars & set(x) for x in needed):
@@ -75,7 +87,7 @@ def randomness(token: str) -> tuple[str, float] | None:
     else:
         return None
     n, k = len(body), len(alphabet)
-    if n < shortest(k):
+    if n < 16:
         return None
     values = np.array([alphabet.index(c) for c in body], float)
     # chi-squared of a sparse table: match mean and variance, then the cube-root approximation
@@ -105,8 +117,41 @@ def stratum(encoding: str, token: str) -> str:
     return f"{encoding}:{len(token).bit_length()}"
 
 
-def step(p: float) -> int:
-    return min(STEPS, int(-10 * math.log10(max(p, 1e-300))))
+def ordinary_text(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """How often each character follows each other one within the words of ``docs``.
+
+    Includes five more for each former character, spread as characters are in the whole.
+    """
+    size = len(CHARS) + 1
+
+    def count(batch: pa.RecordBatch) -> list:
+        pairs = np.zeros(size * size, np.int64)
+        for t in batch.column(0).to_pylist():
+            own = _CLASS[np.frombuffer(b" " + (t or b""), np.uint8)].astype(np.int64)
+            pairs += np.bincount(own[:-1] * size + own[1:], minlength=size * size)
+        at = np.flatnonzero(pairs)
+        return [at, pairs[at]]
+
+    pairs = map_batches(docs.select(F.col(text).cast("binary").alias("text")), "at long, n long", count)
+    counts = np.zeros((size, size))
+    for at, n in pairs.groupBy("at").agg(F.sum("n")).collect():
+        counts[at // size, at % size] = n
+    counts = counts[:, :-1]
+    single = (counts.sum(0) + 1) / (counts.sum() + len(CHARS))
+    return counts + 5 * single
+
+
+def evidence(token: str, encoding: str, ordinary: np.ndarray) -> int:
+    """Power of ten by which a token is likelier as a random string than as ordinary text, from 0 to ``STEPS``.
+
+    The token is left out of the counts in ``ordinary``, so that in a small table it is no evidence for itself.
+    """
+    own = _CLASS[np.frombuffer(body_of(token).encode(), np.uint8)]
+    before = np.append(len(CHARS), own[:-1])
+    _, pair, times = np.unique(before * (len(CHARS) + 1) + own, return_inverse=True, return_counts=True)
+    follows = np.maximum(ordinary[before, own] - times[pair], 0.005)
+    total = np.maximum(ordinary.sum(1)[before] - np.bincount(before)[before], 5)
+    return int(min(max((_CHANCES[encoding][own] - np.log(follows / total)).sum() / math.log(10), 0), STEPS))
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -121,23 +166,35 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def tested_tokens(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, str, int]]:
-    """Tokens outside the ``known`` spans as (start, end, stratum, step of the p-value)."""
-    found = []
+def tested_tokens(text: str, known: list[tuple[int, int, int]], ordinary: np.ndarray) -> list[tuple[int, int, str, int]]:
+    """Tokens outside the ``known`` spans, which are in order, as (start, end, stratum, evidence)."""
+    found, at, reach = [], 0, 0
     for m in TOKEN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and (r := randomness(m[0])):
-            found.append((m.start(), m.end(), stratum(r[0], m[0]), step(r[1])))
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= m.start() and (r := randomness(m[0])):
+            found.append((m.start(), m.end(), stratum(r[0], m[0]), evidence(m[0], r[0], ordinary) if r[1] >= MISSED else 0))
     return found
 
 
-def random_levels(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERIES) -> dict[str, int]:
-    """For each encoding and length class, the step from which a token counts as not random.
+class Levels(NamedTuple):
+    """What tells random strings from ordinary text: its model, and the least evidence for each encoding and length class."""
+
+    ordinary: np.ndarray
+    least: dict[str, int]
 
-    Counts the p-values of all tokens of ``docs``; the driver gets one
-    count per class and step, which the number of documents does not change.
+
+def random_levels(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERIES) -> Levels:
+    """The evidence from which a token of ``docs`` counts as random.
+
+    Counts the evidence of all tokens; the driver gets one count per class
+    and power of ten, which the number of documents does not change.
     """
+    ordinary = ordinary_text(docs, text)
+
     def count(batch: pa.RecordBatch) -> list:
-        return [[[f"{s} {p}" for _, _, s, p in tested_tokens(t, base_spans(t))] if t else []
+        return [[[f"{s} {e}" for _, _, s, e in tested_tokens(t, base_spans(t), ordinary)] if t else []
                  for t in batch.column(0).to_pylist()]]
 
     steps = map_batches(docs.select(F.col(text).alias("text")), "steps array<string>", count)
@@ -145,22 +202,23 @@ def random_levels(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCO
     for key, n in steps.select(F.explode("steps").alias("s")).groupBy("s").count().collect():
         name, at = key.split(" ")
         by_class.setdefault(name, {})[int(at)] = n
-    levels = {}
+    least = {}
     for name, counts in by_class.items():
-        total, below, levels[name] = sum(counts.values()), 0, STEPS + 1
+        total, reached = sum(counts.values()), 0
         for at in sorted(counts, reverse=True):
-            below += counts[at]
-            if 10 ** (-at / 10) <= rate * below / total:
-                levels[name] = at
-    return levels
+            reached += counts[at]
+            if 10.0 ** at >= total / (rate * reached):
+                least[name] = at
+    return Levels(ordinary, least)
 
 
-def find_spans(text: str | None, levels: dict[str, int]) -> list[tuple[int, int, int]]:
+def find_spans(text: str | None, levels: Levels) -> list[tuple[int, int, int]]:
     """All secrets of a text as (start, kind, end) in code points."""
     if not text:
         return []
     known = base_spans(text)
-    return sorted(known + [(a, 3, b) for a, b, s, p in tested_tokens(text, known) if p < levels.get(s, STEPS + 1)])
+    return sorted(known + [(a, 3, b) for a, b, s, e in tested_tokens(text, known, levels.ordinary)
+                           if e >= levels.least.get(s, STEPS + 1)])
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:
@@ -191,7 +249,7 @@ def secret_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return map_batches(rows, schema, compute)
 
 
-def masked(text: str | None, levels: dict[str, int], mask: str) -> str | None:
+def masked(text: str | None, levels: Levels, mask: str) -> str | None:
     """The text with ``mask`` in place of each secret; overlapping spans are masked together."""
     spans = find_spans(text, levels)
     if not spans:
@@ -205,7 +263,7 @@ def masked(text: str | None, levels: dict[str, int], mask: str) -> str | None:
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", rate: float = FALSE_DISCOVERIES) -> DataFrame:
-    """All rows of ``docs`` with the secrets in their text masked; other columns stay."""
+    """All rows of ``docs`` with the secrets in their text masked; null and empty texts and other columns stay."""
     levels = random_levels(docs, text, rate)
     at = docs.columns.index(text)
 

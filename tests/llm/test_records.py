@@ -89,7 +89,33 @@ def test_randomness_levels():
     values = [r[1] for r in map(credentials.randomness, random_strings) if r]
     assert len(values) > 390 and np.mean(np.array(values) < 0.05) < 0.1
     assert credentials.randomness("Aa1" * 12)[1] < 1e-4
-    assert credentials.randomness("ordinarywordsonly") is None
+    assert credentials.randomness("1234567890" * 3) is None
+
+
+def test_ordinary_identifiers_are_no_secrets(spark):
+    """All credentials are made up for the test."""
+    rng = random.Random(8)
+    words = ("find from request get user name account table the other value list index of item state handler create update delete "
+             "session token response query builder factory service manager default config parser stream reader writer").split()
+    names = ["".join(w.title() for w in rng.choices(words, k=rng.randint(4, 6))) for _ in range(300)]
+    names += ["".join(rng.choices(words, k=5)) for _ in range(100)] + ["/".join(rng.choices(words, k=6)) for _ in range(100)]
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=n)) for n in [24, 32, 40] * 10]
+    prose = [" ".join(rng.choices(words, k=40)) for _ in range(100)]
+    df = spark.createDataFrame(list(enumerate([f"see {t} there" for t in names + keys] + prose)), "doc_id long, text string")
+    found = {r.doc_id for r in credentials.secret_report(df).collect() if "random" in r.spans}
+    expected = set(range(len(names), len(names) + len(keys)))
+    assert len(found - expected) <= 0.05 * len(found)
+    assert len(expected - found) <= 1
+
+
+def test_many_known_secrets_in_one_text():
+    """Checksums are made up for the test; each hides only the token that it overlaps."""
+    ordinary = np.full((len(credentials.CHARS) + 1, len(credentials.CHARS)), 1000.0)
+    sums = " ".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(50_000))
+    text = f"{sums} AbcdefghijklmnoPqrst {sums}"
+    known = credentials.base_spans(text)
+    assert len(known) == 100_000
+    assert [x[:2] for x in credentials.tested_tokens(text, known, ordinary)] == [(len(sums) + 1, len(sums) + 21)]
 
 
 def test_secrets_with_a_prefix_or_few_character_sets_are_found(spark):
