@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -171,6 +172,21 @@ def test_similar_lines_match_all_pairs(spark):
     assert Counter(r.line for r in found) == Counter(r[2] for r in data)
 
 
+def test_lines_with_a_shared_key_meet_across_batches():
+    keys = [1, 2, 2, 2, 3, 4, 4, 5, 5, 5, 5, 6]
+    rows = pa.record_batch({"key": keys, "item": list(range(len(keys)))})
+    for size in range(1, len(keys) + 1):
+        batches = [rows.slice(0, 0), *[rows.slice(i, size) for i in range(0, len(keys), size)]]
+        found = [x for b in lines._meeting(batches) for x in b["item"].to_pylist()]
+        assert found == [1, 2, 3, 5, 6, 7, 8, 9, 10]
+
+
+def test_lines_are_removed_from_a_long_text():
+    text = "\n".join(["again"] * 300_000)
+    left = lines._without(pa.array([text, "a\nb", ""]), pa.array([list(range(1, 300_000)), [0], None], pa.list_(pa.int32())))
+    assert left.to_pylist() == ["again", "b", ""]
+
+
 def test_large_groups_of_lines_are_linked_like_small_ones(monkeypatch):
     rng = random.Random(9)
     stems = [sentence(rng, 12) for _ in range(12)]
