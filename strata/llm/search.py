@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from strata.llm.tables import stored
 
 CANDIDATE_BLOCK, QUERY_BLOCK = 4096, 512
+#: Blocks of either side that one task compares.
+PART_BLOCKS = 64
 #: Numbers of segments, from coarse to fine.
 RESOLUTIONS = (4, 16)
 
@@ -47,6 +49,12 @@ def _packed(rows: DataFrame, block: int) -> DataFrame:
     return rows.mapInArrow(pack, "size int, ids binary, vectors binary").withColumn("name", F.monotonically_increasing_id())
 
 
+def _dealt(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Stored blocks in parts of at most about ``PART_BLOCKS``, and in ``tasks`` parts or more if there are as many blocks."""
+    n = blocks.count()
+    return blocks.repartition(max(1, min(n, max(tasks, -(-n // PART_BLOCKS)))))
+
+
 def segment_features(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of each vector's segments, scaled so that inner products bound those of the vectors."""
     edges = np.linspace(0, vectors.shape[1], min(segments, vectors.shape[1]) + 1).astype(int)
@@ -93,11 +101,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
     picked = [F.col(vec_id).cast("long").alias("id"), whole.alias("vector")]
     candidates = stored(_packed(rows.select(*picked), CANDIDATE_BLOCK), "candidates")
     queries = stored(_packed(rows.where(is_query).select(*picked), QUERY_BLOCK), "queries")
-    # each candidate block has a place, and each query block goes to all places
-    places = max(1, candidates.count())
-    placed = candidates.withColumn("place", F.pmod(F.xxhash64("name"), F.lit(places)))
-    sent = queries.select("size", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(places - 1).cast("long"))).alias("place"),
-                          F.col("name").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query"))
+    own_side = _dealt(queries, 1).select("size", F.col("name").alias("query_block"), F.col("ids").alias("query_ids"),
+                                         F.col("vectors").alias("query"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +118,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
                      pa.array([x[2] for x in found], pa.int64())],
                     names=["query_block", "at", "query_id", "vec_id", "score"])
 
-    best = sent.join(placed, ["size", "place"]).select("size", "query_block", "query_ids", "query", "ids", "vectors").mapInArrow(
+    # A task reads one part of each side. A broadcast would pass all queries through the driver.
+    pairs = _dealt(candidates, vectors.sparkSession.sparkContext.defaultParallelism).join(own_side.hint("shuffle_replicate_nl"), "size")
+    best = pairs.select("size", "query_block", "query_ids", "query", "ids", "vectors").mapInArrow(
         compare, "query_block long, at int, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_block", "at").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

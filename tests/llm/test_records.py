@@ -238,3 +238,11 @@ def test_files_with_an_equal_path_keep_their_own_licence(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/LICENSE", "Licensed under CC BY-NC 4.0."), (3, None, "Licensed under CC BY-NC 4.0."), (4, "a/LICENSE", "none")]
     found = licenses.file_licenses(spark.createDataFrame(files, "id long, path string, text string"), key="id").collect()
     assert {r.id: (r.license, r.origin) for r in found} == {1: ("MIT", "notice"), 2: ("CC-BY-NC-4.0", "notice"), 3: ("CC-BY-NC-4.0", "notice"), 4: ("CC-BY-NC-4.0", "directory")}
+
+
+def test_search_sends_no_vectors_through_the_driver(spark):
+    df = spark.range(200).selectExpr("id AS vec_id", "transform(sequence(1, 8), i -> sin(id * i)) AS embedding")
+    found = search.top_k(df, F.col("vec_id") % 10 == 0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+    assert found.count() == 20 * 5
