@@ -79,6 +79,16 @@ def parse_envelope(value: Column) -> Column:
                                       {"columnNameOfCorruptRecord": CORRUPT}))
 
 
+def parsed_once(parsed: Column) -> Column:
+    """``parsed``, computed once per row however many later columns and filters read it.
+
+    Spark moves a filter below the projection it reads from and then repeats
+    the parse for each field that the filter names. It moves none below an
+    exploded array. Like any exploded column, select it once per projection.
+    """
+    return F.explode(F.array(parsed))
+
+
 def long_or_null(text: Column) -> Column:
     """A whole number written as a JSON number or a quoted string, else NULL."""
     return text.try_cast("bigint")

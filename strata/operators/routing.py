@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.envelope import chosen_image
+from strata.functions.envelope import chosen_image, parsed_once
 from strata.spec import Registry, TableSpec
 
 CHANGE_COLUMNS = ["op", "ts_ms", "lsn"]
@@ -25,7 +25,7 @@ def typed_changes(log: DataFrame, spec: TableSpec) -> DataFrame:
 
 def typed_images(rows: DataFrame, image: Column, spec: TableSpec, keep=()) -> DataFrame:
     """``rows`` with the payload columns of a row image; columns named in ``keep`` stay behind them."""
-    parsed = rows.select(*CHANGE_COLUMNS, *keep, F.from_json(image, spec.schema, {"allowNonNumericNumbers": "false"}).alias("__row"))
+    parsed = rows.select(*CHANGE_COLUMNS, *keep, parsed_once(F.from_json(image, spec.schema, {"allowNonNumericNumbers": "false"})).alias("__row"))
     return parsed.select(*CHANGE_COLUMNS, *[F.col("__row")[c].alias(c) for c in spec.payload_columns], *keep)
 
 

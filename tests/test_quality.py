@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from strata.operators.quality import gate, rule_failure_counts, split_valid, tag_failures
+from strata.operators.decode import decode_records
+from strata.operators.quality import gate, rule_failure_counts, split_valid, tag_failures, valid_changes
+from strata.operators.routing import typed_changes
 from strata.spec import whole_value_regex
 from tests.conftest import CUSTOMERS, ORDERS
 
@@ -66,3 +68,14 @@ def test_gate_boundaries_and_ties(spark, registry):
     assert gate(tie, registry).first().worst_table == "customers"
     empty = spark.createDataFrame([], "`table` string, events bigint, quarantined bigint, rows bigint")
     assert gate(empty, registry).first().quarantine_pct == 0.0
+
+
+def test_rules_do_not_parse_the_row_again(spark):
+    # An order change and a line cut short, both made up for the test.
+    text = '{"before": null, "after": {"id": 7, "customer_id": 1, "status": "paid", "total_amount": 2.5}, "source": {"table": "orders", "lsn": 1}, "op": "c", "ts_ms": 5}'
+    records = spark.createDataFrame([(text,), ("{",)], "value string")
+    valid = valid_changes(typed_changes(decode_records(records), ORDERS), ORDERS)
+    assert [r.id for r in valid.collect()] == [7]
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    # the envelope, its source (once to route it, once to read it) and the row image
+    assert plan.count("from_json(") <= 5
