@@ -28,9 +28,10 @@ def start_ingest(records: DataFrame, topic_pattern: str, log_path: str, checkpoi
 
     ``available_now=True`` processes what is available (respecting the
     source's per-trigger caps) and stops; otherwise the query runs on a
-    processing-time trigger.
+    processing-time trigger. The rows of a table and day meet in one task, or
+    a few if they are many, so a batch adds few files.
     """
-    writer = (decoded_stream(records, topic_pattern).writeStream
+    writer = (decoded_stream(records, topic_pattern).hint("rebalance", *PARTITION_COLUMNS).writeStream
               .format("parquet")
               .option("checkpointLocation", checkpoint)
               .partitionBy(*PARTITION_COLUMNS)

@@ -57,6 +57,16 @@ def test_stream_merge_equals_batch_fold(spark, scratch, registry):
     assert tuple(audit) == (8, 2)
 
 
+def test_ingest_adds_few_files_however_many_tasks_decode(spark, scratch, registry):
+    bus = os.path.join(scratch, "bus")
+    made_up = [record(i, "c", 100 + i, i, i, "placed", 10.0) for i in range(6)]
+    spark.createDataFrame(made_up, BUS_RECORD_SCHEMA).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(bus)
+    dep = StreamDeployment(spark, registry, os.path.join(scratch, "run"))
+    dep.ingest(bus_export_stream(spark, bus, max_files_per_trigger=6))
+    assert dep.ingested_log().count() == 6
+    assert len(dep.ingested_log().inputFiles()) == 1
+
+
 def test_replayed_batch_leaves_tables_unchanged(spark, scratch, registry):
     store = TableStore(spark, scratch)
     batch = as_raw_log(decode_records(spark.createDataFrame(made_up_bus()[:5], BUS_RECORD_SCHEMA)))
