@@ -29,6 +29,8 @@ BANDS, BAND_ROWS = 9, 4
 ARRAY_LINES = 32
 #: A line is common if it makes up more than one in so many of the places that hold repeated lines.
 COMMON_LINES = 1000
+#: Keys that are compared at a time to find those of several lines, about.
+RANGE_KEYS = 500_000
 
 #: Lines are hashed together up to this many characters, so that the work stays in the processor's cache.
 _CHUNK_CHARS = 60_000
@@ -89,6 +91,29 @@ def _signed(batch: pa.RecordBatch) -> list:
     return [batch.column(0), batch.column(1), signatures.take(pa.array(own, mask=own < 0))]
 
 
+def shared_prefixes(signed: DataFrame, bits: int) -> DataFrame:
+    """The first ``32 + bits`` bits that several of the ``keys`` have in common, as ``prefix``.
+
+    Keys are dealt by their first ``bits`` into ranges and packed with the
+    next 32, so that few bytes are shuffled for each.
+    """
+    def pack(batch: pa.RecordBatch) -> list:
+        own, n = np.unique(batch.column(0).flatten().to_numpy().view(np.uint64) >> np.uint64(32 - bits), return_counts=True)
+        own = np.repeat(own, np.minimum(n, 2))  # twice says as much as more often
+        ranges, starts = np.unique(own >> np.uint64(32), return_index=True)
+        return [ranges.astype(np.int64), [x.tobytes() for x in np.split(own.astype("<u4"), starts[1:])] if len(own) else []]
+
+    def find(batch: pa.RecordBatch) -> list:
+        found = [np.zeros(0, np.int64)]
+        for first, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            own = np.sort(np.frombuffer(b"".join(packed.as_py()), "<u4"))
+            found.append(np.unique(own[1:][own[1:] == own[:-1]]).astype(np.int64) | first << 32)
+        return [np.concatenate(found)]
+
+    packed = map_batches(signed.select("keys"), "first long, packed binary", pack)
+    return map_batches(packed.groupBy("first").agg(F.collect_list("packed").alias("packed")), "prefix long", find)
+
+
 def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by ``key``, those that share their key with another row."""
     last, passed = None, False
@@ -163,7 +188,11 @@ def similar_lines(signed: DataFrame, lines: DataFrame, min_similarity: float = M
     ``lines`` has ``line`` and ``text``, not empty, and may repeat them. Lines
     like no other are left out.
     """
+    bits = min(max(signed.count() * BANDS // RANGE_KEYS, 16).bit_length(), 31)
+    prefixes = stored(shared_prefixes(signed, bits), "prefixes")
     members = signed.select(F.explode("keys").alias("key"), F.col("line").alias("item"))
+    members = (members.withColumn("prefix", F.shiftrightunsigned("key", 32 - bits))
+               .where(likely_in(prefixes, "prefix")).drop("prefix"))
     met = stored(members.repartition("key").sortWithinPartitions("key").mapInArrow(_meeting, members.schema), "met")
     # Similar lines meet in most bands; each set of lines is compared once. Sets are of bounded size.
     sets = (cells(met).groupBy("key", "low", "high").agg(F.sort_array(F.collect_list("item")).alias("items"))

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from strata.sources.store import run_folder
 
+#: Bytes of an Arrow batch that are computed at a time, about; a task holds the Python values of one such part.
+PART_BYTES = 2**22
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the session's checkpoint directory and read it back.
@@ -39,16 +42,24 @@ def with_row_key(df: DataFrame, name: str = "__row_key__") -> DataFrame:
                                         F.col("_metadata.row_index").alias("row")))
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in parts of about ``PART_BYTES`` or less, if no single row is larger."""
+    for batch in batches:
+        rows = max(1, len(batch) * PART_BYTES // max(batch.nbytes, 1))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def map_batches(df: DataFrame, schema: str | StructType,
                 compute: Callable[[pa.RecordBatch], list[pa.Array | list]]) -> DataFrame:
-    """Turn each Arrow batch of ``df`` into columns of ``schema``, given in order."""
+    """Turn each Arrow batch of ``df``, in parts if it is large, into columns of ``schema``, given in order."""
     target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
         arrow = to_arrow_schema(target)
-        for batch in batches:
-            columns = compute(batch)
+        for part in parts(batches):
+            columns = compute(part)
             yield pa.RecordBatch.from_arrays(
                 [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
                  for c, f in zip(columns, arrow)], schema=arrow)

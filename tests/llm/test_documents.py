@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from strata.llm import lines, quality, scoring, simhash
+from strata.llm import lines, quality, scoring, simhash, tables
 
 SCHEMA = "doc_id long, text string, source string, fingerprint int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "so", "ty", "ve", "zo") for b in ("r", "nd", "st", "l", "m", "sk")]
@@ -279,3 +279,21 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(empty).count() == 0 == simhash.drop_near_duplicates(empty).count()
     assert lines.drop_repeated_lines(empty).count() == 0
     assert scoring.score_documents(empty, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("bits", [1, 5, 31])
+def test_prefixes_of_shared_keys(spark, bits):
+    rng = random.Random(bits)
+    keys = [[rng.randrange(-2**63, 2**63) for _ in range(9)] for _ in range(200)]
+    keys[7][2] = keys[150][4] = keys[151][4] = -5
+    keys[8][0] = keys[9][0] = 2**62 + 1
+    signed = spark.createDataFrame([(x,) for x in keys], "keys array<long>").repartition(3)
+    found = [r.prefix for r in lines.shared_prefixes(signed, bits).collect()]
+    assert sorted(found) == sorted((k % 2**64) >> (32 - bits) for k in (-5, 2**62 + 1))
+
+
+def test_large_batches_are_computed_in_parts():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 10_000] * 2000 + ["y" * 2 * tables.PART_BYTES]})
+    found = list(tables.parts(iter([batch, batch.slice(0, 3), batch.slice(0, 0)])))
+    assert pa.Table.from_batches(found).equals(pa.Table.from_batches([batch, batch.slice(0, 3)]))
+    assert max(len(x) for x in found) < 1000
