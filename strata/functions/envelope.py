@@ -79,6 +79,18 @@ def parse_envelope(value: Column) -> Column:
                                       {"columnNameOfCorruptRecord": CORRUPT}))
 
 
+def may_name(value: Column, table: str) -> Column:
+    """Whether the text of an envelope may name ``table``; it takes no parse.
+
+    Letters, digits and underscores stand in JSON text as they are or as
+    ``\\u`` escapes. A table with other characters in its name may be named anywhere.
+    """
+    if not table.isidentifier():
+        return F.lit(True)
+    text = value.cast("string")
+    return F.contains(text, F.lit(table)) | F.contains(text, F.lit("\\u"))
+
+
 def parsed_once(parsed: Column) -> Column:
     """``parsed``, computed once per row however many later columns and filters read it.
 

@@ -113,7 +113,7 @@ def replay_orders_in_batches(spark: SparkSession, folder: str, batches: int = 10
     spec = inp.registry["orders"]
     store = TableStore(spark, store_root or run_folder(spark, "replay"))
     store.write("orders", state_with_tombstones(inp.valid("orders", bus=False), spec), version=0)
-    bus = inp.decoded_bus().filter(F.col("table") == "orders")
+    bus = inp.decoded_bus("orders")
     # Range cut points of the arrival order (an approximate quantile pass; cuts need not be exact).
     # Decoded once and stored: every batch below reads its range from it.
     with_t = keep_result(bus.withColumn("__t", F.unix_micros(F.col("kafka_ts"))))

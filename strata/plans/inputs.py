@@ -17,7 +17,9 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.functions.envelope import may_name
 from strata.operators.decode import change_log, decode_records
 from strata.operators.quality import split_valid, tag_failures
 from strata.operators.routing import typed_changes
@@ -46,8 +48,6 @@ class Inputs:
         return read_bus_export(self.spark, f"{self.folder}/change_feed.parquet")
 
     def subscribed_records(self) -> DataFrame:
-        from pyspark.sql import functions as F
-
         return self.bus_records().filter(F.col("topic").rlike(self.registry.topic_pattern()))
 
     def archive_lines(self) -> DataFrame:
@@ -66,12 +66,22 @@ class Inputs:
             self._kept[key] = decoded
         return decoded
 
-    def decoded_bus(self) -> DataFrame:
-        """Subscribed bus records decoded with their transport metadata."""
-        return decode_records(self.subscribed_records())
+    def table_log(self, table: str, bus: bool = True, archive: bool = True) -> DataFrame:
+        """A log with all entries of one table; most others are left out before they are decoded."""
+        if self.share_log:
+            return self.log(bus, archive)
+        sources = [self.bus_records() if bus else None, self.archive_lines() if archive else None]
+        return change_log(*[s if s is None else s.filter(may_name(s["value"], table)) for s in sources], self.registry.topic_pattern())
+
+    def decoded_bus(self, table: str | None = None) -> DataFrame:
+        """Subscribed bus records decoded with their transport metadata, all or those of one table."""
+        if table is None:
+            return decode_records(self.subscribed_records())
+        records = self.subscribed_records()
+        return decode_records(records.filter(may_name(records["value"], table))).filter(F.col("table") == table)
 
     def changes(self, table: str, bus: bool = True, archive: bool = True) -> DataFrame:
-        return typed_changes(self.log(bus, archive), self.registry[table])
+        return typed_changes(self.table_log(table, bus, archive), self.registry[table])
 
     def tagged(self, table: str, bus: bool = True, archive: bool = True) -> DataFrame:
         return tag_failures(self.changes(table, bus, archive), self.registry[table])

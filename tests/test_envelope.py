@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from strata.functions.envelope import decoded_columns, encode_envelope
+from strata.functions.envelope import decoded_columns, encode_envelope, may_name
 from strata.operators.decode import as_raw_log, decode_records
 from strata.operators.routing import typed_changes, unroutable
 from tests.conftest import CUSTOMERS
@@ -89,3 +89,15 @@ def test_text_behind_an_object_makes_the_envelope_malformed(spark):
     rows = spark.createDataFrame([(i, good + e) for i, e in enumerate(ends)], "i int, value string")
     found = rows.select("i", *decoded_columns(F.col("value"))).orderBy("i").collect()
     assert [r.op for r in found[:6]] == ["u", "u", None, None, None, None] and found[6].op is None
+
+
+def test_only_envelopes_that_may_name_a_table_are_decoded_for_it(spark):
+    # Made-up envelopes; connectors write escaped quotes into every source, so these must not count.
+    other = envelope("u", 1, 1, table="orders", after={"id": 1, "customer_id": 2, "note": 'a "b"'})
+    own = envelope("u", 2, 2)
+    escaped = own.replace('"customers"', '"\\u0063ustomers"')
+    rows = spark.createDataFrame([(1, other), (2, own), (3, escaped), (4, None)], "i int, value string")
+    found = rows.where(may_name(F.col("value"), "customers"))
+    assert sorted(r.i for r in found.collect()) == [2, 3]
+    assert [r.table for r in decode_records(found).collect()] == ["customers"] * 2
+    assert rows.where(may_name(F.col("value"), "a/b")).count() == 4
