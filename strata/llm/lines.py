@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +29,7 @@ BANDS, BAND_ROWS = 9, 4
 #: Lines of a group from which numbered shingles in arrays are compared faster than sets.
 ARRAY_LINES = 32
 #: A line is common if it makes up more than one in so many of the places that hold repeated lines.
-COMMON_LINES = 1000
+COMMON_LINES = 100_000
 #: Keys that are compared at a time to find those of several lines, about.
 RANGE_KEYS = 500_000
 
@@ -220,6 +221,39 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array(found, pa.string())
 
 
+def _shortened(text: str, common: DataFrame, hashes: Column, row: str, rare: str) -> Column:
+    """Each text without its ``rare`` and ``common`` repeated lines, as a struct of ``text`` and ``removed``, their number.
+
+    ``rare`` has positions to remove. ``common`` has fewer than ``COMMON_LINES``
+    rows of ``line`` and ``first``: each task looks its lines up in them, so
+    texts that repeat no other lines need no join.
+    """
+    found = common.select("line", "first.row.file", "first.row.row", "first.at").orderBy("line").toArrow()
+    known = common.sparkSession.sparkContext.broadcast([c.to_numpy() for c in found.columns])
+
+    def shorten(texts: pa.Array, lines: pa.Array, file: pa.Array, row: pa.Array, rare: pa.Array) -> pa.Array:
+        line, *first = known.value
+        sizes = lines.value_lengths().fill_null(0).to_numpy()
+        flat, owner = lines.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+        hits = np.flatnonzero(np.isin(flat, line))
+        owner, at = owner[hits], hits - (np.cumsum(sizes) - sizes)[owner[hits]]
+        own = (file.to_numpy()[owner], row.to_numpy()[owner], at)
+        i = np.searchsorted(line, flat[hits])
+        later = np.any([a[i] != b for a, b in zip(first, own)], axis=0)
+        removed = {i: x.as_py() for i, x in enumerate(rare) if x.is_valid}
+        for i, x in zip(owner[later].tolist(), at[later].tolist()):
+            removed.setdefault(i, []).append(x)
+        changed, counts = sorted(removed), np.zeros(len(texts), np.int64)
+        mask = np.zeros(len(texts), bool)
+        mask[changed] = True
+        counts[changed] = [len(removed[i]) for i in changed]
+        short = _without(texts.take(pa.array(changed, pa.int64())), pa.array([removed[i] for i in changed], pa.list_(pa.int32())))
+        return pa.StructArray.from_arrays([pc.replace_with_mask(texts, pa.array(mask), short.cast(texts.type)), pa.array(counts)],
+                                          names=["text", "removed"])
+
+    return F.arrow_udf(shorten, "text string, removed long")(text, hashes, f"{row}.file", f"{row}.row", rare)
+
+
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         min_similarity: float = MIN_SIMILARITY, count: str = "removed_lines") -> DataFrame:
     """``docs`` with only the first of all similar lines, and in the last column the number of ``removed_lines``.
@@ -233,10 +267,10 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     while count.lower() in map(str.lower, docs.columns):
         count += "_"
     keyed = with_row_key(docs, "__row_key__")
-    trimmed = F.btrim("raw", F.lit(" \t\r\f\v"))
+    raw_lines, spaces = F.split(F.col(text), "\n"), F.lit(" \t\r\f\v")
     lines = (keyed.select("__row_key__", F.col(doc_id).alias("doc_id"),
-                          F.posexplode(F.split(F.col(text), "\n")).alias("at", "raw"))
-             .select("__row_key__", "doc_id", "at", trimmed.alias("text")).where("text <> ''")
+                          F.posexplode(raw_lines).alias("at", "raw"))
+             .select("__row_key__", "doc_id", "at", F.btrim("raw", spaces).alias("text")).where("text <> ''")
              .withColumn("line", F.xxhash64("text")))
     place: Column = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("__row_key__").alias("row"), "at")
     placed = lines.select("line", place.alias("place"), "text")
@@ -250,14 +284,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     firsts = joined.groupBy("root").agg(F.min("place").alias("first"))
     repeated = stored(joined.join(firsts, "root").select("line", "n", "first"), "repeated")
 
-    places = stored(lines.select("line", "__row_key__", "at").where(likely_in(repeated, "line")), "places")
-    # fewer than COMMON_LINES lines can be common, so they are sent to all tasks instead of meeting in one
-    common = F.col("n") * COMMON_LINES > places.count()
-    hot, rare = (repeated.where(x).select("line", "first") for x in (common, ~common))
-    found = places.join(F.broadcast(hot), "line").union(places.join(F.broadcast(hot), "line", "left_anti").join(rare, "line"))
-    removed = (found.where((F.col("first.row") != F.col("__row_key__")) | (F.col("first.at") != F.col("at")))
-               .groupBy("__row_key__").agg(F.collect_list("at").alias("__removed__")))
+    is_common = F.col("n") * COMMON_LINES > (repeated.agg(F.sum("n")).first()[0] or 0)
+    common, rare = (stored(repeated.where(x).select("line", "first"), "lines") for x in (is_common, ~is_common))
+    places = lines.select("line", "__row_key__", "at").where(likely_in(rare, "line")).join(rare, "line")
+    removed = (places.where((F.col("first.row") != F.col("__row_key__")) | (F.col("first.at") != F.col("at")))
+               .groupBy("__row_key__").agg(F.collect_list("at").alias("__rare__")))
     joined = join_few(keyed, stored(removed, "removed"), "__row_key__")
-    kept = F.when(F.col("__removed__").isNotNull(), F.arrow_udf(_without, "string")(text, "__removed__")).otherwise(F.col(text))
-    return joined.select(*[kept.alias(c) if c == text else c for c in docs.columns],
-                         F.coalesce(F.size("__removed__"), F.lit(0)).cast("long").alias(count))
+    hashes = F.transform(raw_lines, lambda x: F.xxhash64(F.btrim(x, spaces)))
+    joined = joined.withColumn("__short__", _shortened(text, common, hashes, "__row_key__", "__rare__"))
+    return joined.select(*[F.col("__short__.text").alias(c) if c == text else c for c in docs.columns], F.col("__short__.removed").alias(count))

@@ -172,6 +172,19 @@ def test_similar_lines_match_all_pairs(spark):
     assert Counter(r.line for r in found) == Counter(r[2] for r in data)
 
 
+def test_only_texts_with_rare_repeated_lines_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(lines, "COMMON_LINES", 10)
+    joined, join_few = [], lines.join_few
+    monkeypatch.setattr(lines, "join_few", lambda rows, few, key: joined.append(few.count()) or join_few(rows, few, key))
+    own = [f"{i} {chr(97 + i % 26) * 30}" for i in range(30)]
+    data = [(i, f"{x}\n all rights reserved\n\n" + "seen twice" * (i in (4, 7))) for i, x in enumerate(own)]
+    found = lines.drop_repeated_lines(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert joined == [1]
+    texts = {0: data[0][1], 4: f"{own[4]}\n\nseen twice", 7: f"{own[7]}\n"}
+    expected = [(i, texts.get(i, f"{x}\n\n"), int(i > 0) + (i == 7)) for i, x in enumerate(own)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_lines_with_a_shared_key_meet_across_batches():
     keys = [1, 2, 2, 2, 3, 4, 4, 5, 5, 5, 5, 6]
     rows = pa.record_batch({"key": keys, "item": list(range(len(keys)))})
