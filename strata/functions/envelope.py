@@ -131,29 +131,38 @@ def decoded_columns(value: Column) -> list[Column]:
     DataFrame prefer :func:`header_fields` over a parsed struct column, so the
     text is parsed once per row rather than once per field.
     """
-    return header_fields(parse_envelope(value))
+    e = parse_envelope(value)
+    return header_fields(e, parse_source(e))
 
 
-def header_fields(e: Column) -> list[Column]:
-    """The seven decoded header columns from a parsed envelope struct (:func:`parse_envelope`).
+def whole_field(e: Column, name: str) -> Column:
+    """A header field of a parsed envelope; NULL when the text is not a whole JSON object."""
+    return F.when(e[CORRUPT].isNull(), e["envelope"][name])
 
-    Every column is NULL when the text is not a whole JSON object. A
-    ``source`` that is no object leaves only table and lsn NULL.
+
+def parse_source(e: Column) -> Column:
+    """Struct of the table and lsn that the ``source`` of a parsed envelope names.
+
+    Spark parses the text again for each field read from here, so like the
+    envelope it belongs into a column of its own (:func:`parsed_once`).
     """
-    whole = e[CORRUPT].isNull()
+    return F.from_json(whole_field(e, "source"), _SOURCE)
 
-    def field(name: str) -> Column:
-        return F.when(whole, e["envelope"][name])
 
-    ts = long_or_null(field("ts_ms"))
-    source = F.from_json(field("source"), _SOURCE)
+def header_fields(e: Column, source: Column) -> list[Column]:
+    """The seven decoded header columns from a parsed envelope (:func:`parse_envelope`) and its source (:func:`parse_source`).
+
+    Every column is NULL when the text is not a whole JSON object. A
+    ``source`` that is no object leaves only table and lsn NULL.
+    """
+    ts = long_or_null(whole_field(e, "ts_ms"))
     return [
-        field("op").alias("op"),
+        whole_field(e, "op").alias("op"),
         ts.alias("ts_ms"),
         source["table"].alias("table"),
         long_or_null(source["lsn"]).alias("lsn"),
-        field("before").alias("before_json"),
-        field("after").alias("after_json"),
+        whole_field(e, "before").alias("before_json"),
+        whole_field(e, "after").alias("after_json"),
         utc_date_of_millis(ts).alias("ingest_date"),
     ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.envelope import RAW_LOG_COLUMNS, RAW_LOG_SCHEMA, header_fields, parse_envelope, parsed_once
+from strata.functions.envelope import RAW_LOG_COLUMNS, RAW_LOG_SCHEMA, header_fields, parse_envelope, parse_source, parsed_once
 
 # Transport columns of a bus record and their names in the log.
 _TRANSPORT = [("topic", "topic"), ("partition", "partition"), ("offset", "offset"), ("timestamp", "kafka_ts")]
@@ -22,7 +22,8 @@ def decode_records(records: DataFrame, value_col: str = "value", keep=()) -> Dat
     carried = [*keep, *[dst for src, dst in _TRANSPORT if src in present]]
     transport = [F.col(src).alias(dst) for src, dst in _TRANSPORT if src in present]
     parsed = records.select(*[F.col(c) for c in keep], *transport, parsed_once(parse_envelope(F.col(value_col))).alias("__e"))
-    return parsed.select(*carried, *header_fields(F.col("__e")))
+    parsed = parsed.select(*carried, "__e", parsed_once(parse_source(F.col("__e"))).alias("__source"))
+    return parsed.select(*carried, *header_fields(F.col("__e"), F.col("__source")))
 
 
 def as_raw_log(decoded: DataFrame) -> DataFrame:

@@ -101,3 +101,9 @@ def test_only_envelopes_that_may_name_a_table_are_decoded_for_it(spark):
     assert sorted(r.i for r in found.collect()) == [2, 3]
     assert [r.table for r in decode_records(found).collect()] == ["customers"] * 2
     assert rows.where(may_name(F.col("value"), "a/b")).count() == 4
+
+
+def test_decoding_parses_each_text_once(spark):
+    decoded = decode_records(spark.createDataFrame([("{}",)], "value string"))
+    # one parse of the envelope, one of its source
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
