@@ -58,10 +58,15 @@ def map_batches(df: DataFrame, schema: str | StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
         arrow = to_arrow_schema(target)
-        for part in parts(batches):
-            columns = compute(part)
-            yield pa.RecordBatch.from_arrays(
+
+        def computed(part: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
                 [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
-                 for c, f in zip(columns, arrow)], schema=arrow)
+                 for c, f in zip(compute(part), arrow)], schema=arrow)
+
+        # Only this pool gives all freed memory back; a Python worker waits for its next task beside those that run.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from map(computed, parts(batches))
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, target)

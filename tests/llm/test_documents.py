@@ -310,3 +310,8 @@ def test_large_batches_are_computed_in_parts():
     found = list(tables.parts(iter([batch, batch.slice(0, 3), batch.slice(0, 0)])))
     assert pa.Table.from_batches(found).equals(pa.Table.from_batches([batch, batch.slice(0, 3)]))
     assert max(len(x) for x in found) < 1000
+
+
+def test_python_workers_use_memory_that_is_given_back(spark):
+    pool = tables.map_batches(spark.range(1), "pool string", lambda batch: [[pa.default_memory_pool().backend_name] * len(batch)])
+    assert pool.first().pool == "system"
